@@ -25,7 +25,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gritstone.functions.parsing import strict_iso_date
+from gritstone.functions.parsing import let, strict_iso_date
 
 LONG_MAX = 9223372036854775807
 MS_PER_DAY = 86_400_000
@@ -111,59 +111,71 @@ def key_reject_reason(lat: Column, lon: Column, dtg: Column) -> Column:
     )
 
 
-def with_key_columns(df: DataFrame, lat: str = "lat", lon: str = "lon", dtg: str = "dtg") -> DataFrame:
-    """Add ``row_id`` and ``reason`` to ``df`` in staged projections.
 
-    The result equals ``row_key`` and ``key_reject_reason``; computing each
-    intermediate once, in its own projection, keeps the generated code small
-    instead of repeating the coordinate parsing inside every later expression.
-    """
-    staged = df
-    for name, c in (("lat", lat), ("lon", lon)):
-        stripped = F.regexp_replace(F.col(c), r"\.+$", "")
-        staged = staged.withColumn(f"_{name}_p", F.split(stripped, r"\.", -1))
-        p = F.col(f"_{name}_p")
-        staged = staged.withColumns({
-            f"_{name}_n": F.size(p),
-            f"_{name}_w": F.when(F.get(p, 0).rlike(r"^[+-]?[0-9]+$"), F.get(p, 0).try_cast("int")),
-            f"_{name}_ft": F.get(p, 1),
-        })
-        staged = staged.withColumn(
-            f"_{name}_f", F.when(F.col(f"_{name}_ft").rlike(r"^[0-9]+$"), F.col(f"_{name}_ft").try_cast("int"))
+def _coordinate_info(coord: Column) -> Column:
+    """``struct(problem, digits)`` of one coordinate, parsing the text once."""
+    pieces = F.split(F.regexp_replace(coord, r"\.+$", ""), r"\.", -1)
+
+    def parsed(p):
+        whole_text, fraction_text = F.get(p, 0), F.get(p, 1)
+        return F.struct(
+            F.size(p).alias("n"),
+            F.when(whole_text.rlike(r"^[+-]?[0-9]+$"), whole_text.try_cast("int")).alias("w"),
+            fraction_text.alias("ft"),
+            F.when(fraction_text.rlike(r"^[0-9]+$"), fraction_text.try_cast("int")).alias("f"),
         )
-        w, ft, f = F.col(f"_{name}_w"), F.col(f"_{name}_ft"), F.col(f"_{name}_f")
+
+    def info(v):
         problem = (
-            F.when(F.col(c).isNull(), F.lit("non-numeric"))
-            .when(F.col(f"_{name}_n") > 2, F.lit("malformed"))
-            .when(w.isNull(), F.lit("non-numeric"))
-            .when((w < -90) | (w > 90), F.lit("out of range"))
-            .when(ft.isNotNull() & f.isNull(), F.lit("non-numeric"))
+            F.when(coord.isNull(), F.lit("non-numeric"))
+            .when(v["n"] > 2, F.lit("malformed"))
+            .when(v["w"].isNull(), F.lit("non-numeric"))
+            .when((v["w"] < -90) | (v["w"] > 90), F.lit("out of range"))
+            .when(v["ft"].isNotNull() & v["f"].isNull(), F.lit("non-numeric"))
         )
-        staged = staged.withColumn(f"_{name}_x", problem)
-        digits = F.concat(F.lpad((w + 90).cast("string"), 3, "0"), F.coalesce(f.cast("string"), F.lit("")))
-        staged = staged.withColumn(f"_{name}_d", F.when(F.col(f"_{name}_x").isNull(), digits))
-    staged = staged.withColumns({
-        "_width": F.greatest(F.length("_lat_d"), F.length("_lon_d")),
-        "_day": key_date(F.col(dtg)),
-    })
-    staged = staged.withColumns({
-        "_z": F.when(
-            F.col("_lat_d").isNotNull() & F.col("_lon_d").isNotNull(),
-            F.array_join(F.zip_with(
-                F.split(F.rpad("_lat_d", F.col("_width"), "0"), "", -1),
-                F.split(F.rpad("_lon_d", F.col("_width"), "0"), "", -1),
+        digits = F.concat(F.lpad((v["w"] + 90).cast("string"), 3, "0"), F.coalesce(v["f"].cast("string"), F.lit("")))
+        return F.struct(problem.alias("problem"), F.when(problem.isNull(), digits).alias("digits"))
+
+    return let(let(pieces, parsed), info)
+
+
+def key_parts(lat: Column, lon: Column, dtg: Column) -> Column:
+    """``struct(zorder, reverse_time, row_id, reason)`` of one record, each input parsed once."""
+    inputs = F.struct(
+        _coordinate_info(lat).alias("a"), _coordinate_info(lon).alias("o"), key_date(dtg).alias("d")
+    )
+
+    def build(v):
+        a, o, d = v["a"]["digits"], v["o"]["digits"], v["d"]
+
+        def interleave(w):
+            return F.array_join(F.zip_with(
+                F.split(F.rpad(a, w, "0"), "", -1), F.split(F.rpad(o, w, "0"), "", -1),
                 lambda x, y: F.concat(x, y),
-            ), ""),
-        ),
-        "_rt": F.lit(LONG_MAX).cast("long") - F.unix_date("_day").cast("long") * F.lit(MS_PER_DAY).cast("long"),
-    })
-    out = staged.withColumns({
-        "zorder": F.col("_z"),
-        "reverse_time": F.col("_rt"),
-        "row_id": F.concat("_z", F.lit("_"), F.col("_rt").cast("string")),
-        "reason": F.when(F.col("_lat_x").isNotNull(), F.concat(F.lit("latitude "), F.col("_lat_x")))
-        .when(F.col("_lon_x").isNotNull(), F.concat(F.lit("longitude "), F.col("_lon_x")))
-        .when(F.col("_day").isNull(), F.lit("date invalid")),
-    })
-    return out.drop(*[c for c in out.columns if c.startswith("_lat_") or c.startswith("_lon_")],
-                    "_width", "_day", "_z", "_rt")
+            ), "")
+
+        z = F.when(a.isNotNull() & o.isNotNull(), let(F.greatest(F.length(a), F.length(o)), interleave))
+        rt = F.lit(LONG_MAX).cast("long") - F.unix_date(d).cast("long") * F.lit(MS_PER_DAY).cast("long")
+        reason = (
+            F.when(v["a"]["problem"].isNotNull(), F.concat(F.lit("latitude "), v["a"]["problem"]))
+            .when(v["o"]["problem"].isNotNull(), F.concat(F.lit("longitude "), v["o"]["problem"]))
+            .when(d.isNull(), F.lit("date invalid"))
+        )
+        return F.struct(
+            z.alias("zorder"), rt.alias("reverse_time"),
+            F.concat(z, F.lit("_"), rt.cast("string")).alias("row_id"), reason.alias("reason"),
+        )
+
+    return let(inputs, build)
+
+
+def with_key_columns(df: DataFrame, lat: str = "lat", lon: str = "lon", dtg: str = "dtg") -> DataFrame:
+    """Add ``zorder``, ``reverse_time``, ``row_id`` and ``reason`` to ``df``.
+
+    The values equal ``zorder``, ``reverse_time``, ``row_id`` and
+    ``key_reject_reason``; here every input is parsed once per row.
+    """
+    k = key_parts(F.col(lat), F.col(lon), F.col(dtg))
+    return df.withColumn("_k", k).select(
+        *df.columns, *[F.col("_k")[c].alias(c) for c in ("zorder", "reverse_time", "row_id", "reason")]
+    )

@@ -39,6 +39,13 @@ def strict_iso_date(c: Column) -> Column:
     return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``: a binding, so a value
+    used several times in ``body`` is still computed once per row (and filters
+    pushed through projections do not multiply the work)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def dmy_to_date(raw: Column, pivot: int = 30) -> Column:
     """Day/month/year text to a DATE.
 
@@ -48,22 +55,29 @@ def dmy_to_date(raw: Column, pivot: int = 30) -> Column:
     kept and any other year length is rejected. Dates that do not exist on the
     calendar (31/2/2005) give NULL.
     """
-    parts = F.split(raw, "/", -1)
+
+    def parts(p):
+        year_text = F.get(p, 2)
+        return F.struct(
+            F.get(p, 0).try_cast("int").alias("a"),
+            F.get(p, 1).try_cast("int").alias("b"),
+            F.length(year_text).alias("yl"),
+            year_text.try_cast("int").alias("y"),
+        )
+
+    def build(v):
+        year = (
+            F.when(v["yl"] == 4, v["y"])
+            .when((v["yl"] == 2) & (v["y"] <= pivot), v["y"] + 2000)
+            .when(v["yl"] == 2, v["y"] + 1900)
+        )
+        swap = v["b"] >= 13
+        day = F.when(swap, v["b"]).otherwise(v["a"])
+        month = F.when(swap, v["a"]).otherwise(v["b"])
+        return F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
+
     ok = raw.rlike(r"^[0-9]+/[0-9]+/[0-9]+$")
-    first = F.get(parts, 0).try_cast("int")
-    second = F.get(parts, 1).try_cast("int")
-    year_text = F.get(parts, 2)
-    yy = year_text.try_cast("int")
-    year = (
-        F.when(F.length(year_text) == 4, yy)
-        .when((F.length(year_text) == 2) & (yy <= pivot), yy + 2000)
-        .when(F.length(year_text) == 2, yy + 1900)
-    )
-    swap = second >= 13
-    day = F.when(swap, second).otherwise(first)
-    month = F.when(swap, first).otherwise(second)
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok & year.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(ok, let(let(F.split(raw, "/", -1), parts), build))
 
 
 def month_day_of_text(c: Column) -> Column:
