@@ -35,9 +35,19 @@ VIOLATION_TEXT = {
 }
 
 
+MUTATION_COLUMNS = ["mutation_id", "row_id", "ts", "received_at", "updates"]
+
+
 def distinct_mutations(mutations: DataFrame) -> DataFrame:
-    """One record per ``mutation_id``; a replayed mutation is applied once."""
-    return mutations.dropDuplicates(["mutation_id"])
+    """One record per ``mutation_id``; a replayed mutation is applied once.
+
+    When copies of an id differ, the first to arrive wins (then the least row
+    id, timestamp and content), so the choice does not depend on partitioning.
+    """
+    record = F.struct(*[F.col(c) for c in MUTATION_COLUMNS])
+    order = F.struct("received_at", "row_id", "ts", F.to_json("updates").alias("u"))
+    first = mutations.groupBy("mutation_id").agg(F.min_by(record, order).alias("m"))
+    return first.select(*[F.col("m")[c].alias(c) for c in MUTATION_COLUMNS])
 
 
 def versions_of(mutations: DataFrame) -> DataFrame:
@@ -157,7 +167,7 @@ def check_date_constraint(mutations: DataFrame, as_of) -> DataFrame:
         "mutation_id", "row_id",
         (F.size(codes) == 0).alias("accepted"),
         F.array_join(F.transform(codes, lambda c: c.cast("string")), ",").alias("codes"),
-        "ts", "updates",
+        "ts", "received_at", "updates",
     )
 
 

@@ -130,7 +130,7 @@ def user_visible_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reference SQL (DuckDB dialect) over the raw tables as views -----------
 
 VERSIONS_SQL = """
-WITH m AS (SELECT * FROM cell_mutations QUALIFY row_number() OVER (PARTITION BY mutation_id ORDER BY received_at) = 1),
+WITH m AS (SELECT * FROM cell_mutations QUALIFY row_number() OVER (PARTITION BY mutation_id ORDER BY received_at, row_id, ts) = 1),
 u AS (SELECT mutation_id, row_id, ts, unnest(updates) AS u, unnest(range(len(updates))) AS pos FROM m)
 SELECT mutation_id, pos, row_id, u.family AS family, u.qualifier AS qualifier,
        coalesce(u.visibility, '') AS visibility, ts, u.value AS value
@@ -173,7 +173,7 @@ GROUP BY row_id
 """
 
 _CODES_SQL = """
-WITH m AS (SELECT * FROM cell_mutations QUALIFY row_number() OVER (PARTITION BY mutation_id ORDER BY received_at) = 1),
+WITH m AS (SELECT * FROM cell_mutations QUALIFY row_number() OVER (PARTITION BY mutation_id ORDER BY received_at, row_id, ts) = 1),
 u AS (SELECT mutation_id, unnest(updates) AS u FROM m),
 d AS (SELECT mutation_id,
         CASE WHEN NOT coalesce(regexp_full_match(u.value, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)

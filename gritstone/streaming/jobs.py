@@ -78,21 +78,26 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_mutation_cells(spark: SparkSession, source: str, store: str, checkpoint: str, as_of) -> DataFrame:
-    """Check each micro-batch of puts against the date constraint; keep accepted versions
-    and send rejected mutations with their codes to a side output. Returns current cells."""
+    """Check each micro-batch of puts against the date constraint, keep every put with
+    its decision, and send rejected mutations with their codes to a side output.
+
+    A mutation id seen in several batches is resolved on read exactly as in the
+    batch job (first arrival wins), so replays and late copies apply once.
+    Returns the current accepted cells.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = cells.check_date_constraint(batch, as_of).persist()
-        write_batch(cells.versions_of(checked.filter("accepted")), f"{store}/versions", batch_id)
+        write_batch(checked.select(*cells.MUTATION_COLUMNS, "accepted"), f"{store}/mutations", batch_id)
         write_batch(checked.filter(~F.col("accepted")).select("mutation_id", "row_id", "codes"),
                     f"{store}/rejected", batch_id)
         checked.unpersist()
 
     run_available(source_stream(spark, source), handle, checkpoint)
-    versions = _read_parts(spark, f"{store}/versions",
-                           "mutation_id long, pos int, row_id string, family string, qualifier string, "
-                           "visibility string, ts long, value string")
-    return cells.current_cells(cells.dedupe_versions(versions.select(*cells.VERSION_COLUMNS)))
+    stored = spark.read.parquet(f"{store}/mutations")
+    decided = cells.distinct_mutations(stored.withColumn("updates", F.struct("updates", "accepted")))
+    accepted = decided.filter(F.col("updates.accepted")).withColumn("updates", F.col("updates.updates"))
+    return cells.current_cells(cells.versions_of(accepted))
 
 
 def stream_mutations(spark: SparkSession, data_dir: str, as_of=dt.date(2013, 6, 30)) -> DataFrame:
@@ -151,15 +156,16 @@ def stream_ingest_events(spark: SparkSession, data_dir: str, ingest_ts: int = in
 
 
 def stream_fatality_sums(spark: SparkSession, source: str, store: str, checkpoint: str) -> DataFrame:
-    """Keep each micro-batch's public ``cf:fat`` versions; totals sum every stored version once."""
+    """Keep each micro-batch of puts; totals sum the public ``cf:fat`` versions of every
+    stored mutation, a mutation id seen in several batches counted once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        v = cells.public_only(cells.select_columns(cells.versions_of(cells.distinct_mutations(batch)), [("cf", "fat")]))
-        write_batch(v.select("mutation_id", "pos", "row_id", "value"), store, batch_id)
+        write_batch(batch.select(*cells.MUTATION_COLUMNS), store, batch_id)
 
     run_available(source_stream(spark, source), handle, checkpoint)
-    parts = _read_parts(spark, store, "mutation_id long, pos int, row_id string, value string, batch long")
-    return cells.sum_versions(parts.dropDuplicates(["mutation_id", "pos"]))
+    stored = spark.read.parquet(store).select(*cells.MUTATION_COLUMNS)
+    versions = cells.versions_of(cells.distinct_mutations(stored))
+    return cells.sum_versions(cells.public_only(cells.select_columns(versions, [("cf", "fat")])))
 
 
 def stream_fatality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
