@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,10 +102,20 @@ def run_bulk_ingest(spark: SparkSession, lines: DataFrame, splits_df: DataFrame,
     quarantined beside the table, and the ingest metrics are stored there.
     """
     cls, kept, cells = build_cells(spark, lines, splits_df, ingest_ts, key_fn)
+    # The classified lines feed three writes; keep them (recomputed from the
+    # source if an executor holding them is lost) instead of parsing thrice.
+    cls = cls.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = ingest.keep_one_per_key(cls)
+    cells = ingest.assign_buckets(ingest.to_cells(kept, ingest_ts), ingest.sorted_splits(spark, splits_df))
     batch = f"ts{ingest_ts}"
-    ingest.write_cells(cells, table_path, batch)
-    ingest.write_rejects(cls, f"{table_path}_quarantine/batch={batch}")
-    ingest.ingest_metrics(cls, kept, cells).write.mode("overwrite").parquet(f"{table_path}_metrics/batch={batch}")
+    try:
+        ingest.write_cells(cells, table_path, batch)
+        ingest.write_rejects(cls, f"{table_path}_quarantine/batch={batch}")
+        ingest.ingest_metrics(cls, kept, cells).write.mode("overwrite").parquet(
+            f"{table_path}_metrics/batch={batch}"
+        )
+    finally:
+        cls.unpersist()
     return ingest.read_cells(spark, table_path, batch)
 
 
