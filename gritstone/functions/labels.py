@@ -24,13 +24,13 @@ _SPLIT = r"(?=[|&()])|(?<=[|&()])"
 # Folding rules: a parenthesised or whole-label run of digits under one operator.
 _FOLDS = [
     (r"\(1(&1)*\)", "1"),
-    (r"\([01](&[01])*\)", "0"),
+    (r"\((?:[01]&)*0(?:&[01])*\)", "0"),
     (r"\(0(\|0)*\)", "0"),
-    (r"\([01](\|[01])*\)", "1"),
+    (r"\((?:[01]\|)*1(?:\|[01])*\)", "1"),
     (r"^1(&1)*$", "1"),
-    (r"^[01](&[01])+$", "0"),
+    (r"^(?:[01]&)*0(?:&[01])*$", "0"),
     (r"^0(\|0)*$", "0"),
-    (r"^[01](\|[01])+$", "1"),
+    (r"^(?:[01]\|)*1(?:\|[01])*$", "1"),
 ]
 
 
