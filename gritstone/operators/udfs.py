@@ -18,12 +18,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value, so the
+    workers need not have this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_by_value(__name__)
+
+
 def scalar_udf(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str):
     """Wrap a Series -> Series function as a vectorised (Arrow) UDF."""
     return F.pandas_udf(fn, return_type)

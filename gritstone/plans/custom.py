@@ -20,6 +20,9 @@ from gritstone.session import output_path
 from gritstone.sources.tables import load
 
 
+udfs.ship_by_value(__name__)
+
+
 def normalize_place(names: pd.Series) -> pd.Series:
     """Trimmed, title-cased place name; NULL and blank stay as they are."""
     return names.where(names.isna(), names.str.strip().str.title())

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gritstone.session import table_name
+from gritstone.session import output_path, table_name
 
 # Text that stands for NULL in delimited output (the Hive convention).
 NULL_TEXT = "\\N"
@@ -49,28 +49,26 @@ def register_external(spark: SparkSession, name: str, path: str, fmt: str = "par
 
 
 def create_table_as(df: DataFrame, name: str) -> DataFrame:
-    """Store a query result as a managed Parquet table with its derived schema.
+    """Store a query result as a Parquet table with its derived schema.
 
-    A re-run replaces the earlier table, so the job is idempotent.
+    The files go to ``<output root>/tables/<name>`` and the table is registered
+    over them, so a re-run (also from another process sharing the output root)
+    replaces the earlier result instead of failing on an existing location.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table_name(name)}")
-    df.write.format("parquet").saveAsTable(name)
-    return spark.table(table_name(name))
+    path = output_path(spark, "tables", name)
+    df.write.mode("overwrite").parquet(path)
+    return register_external(spark, name, path)
 
 
 def overwrite_table(df: DataFrame, name: str, schema: StructType) -> DataFrame:
     """Replace the rows of a declared table, coercing each column to its type.
 
-    The table is created with ``schema`` when absent; values that do not fit a
-    declared type become NULL (``try_cast``) instead of failing the write.
+    Values that do not fit a declared type become NULL (``try_cast``) instead
+    of failing the write.
     """
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(name):
-        spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name)
     cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    df.select(*cols).write.insertInto(name, overwrite=True)
-    return spark.table(table_name(name))
+    return create_table_as(df.select(*cols), name)
 
 
 def delimited_text(df: DataFrame, sep: str = "\t", null_text: str = NULL_TEXT) -> Column:
