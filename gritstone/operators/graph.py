@@ -44,10 +44,14 @@ def adjacency_to_graph(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
 
 def _frontier_loop(start: DataFrame, edges: DataFrame, max_levels: int) -> DataFrame:
     """``(id, hops)`` of every vertex reachable from the vertices in ``start``
-    (hops counted from 1 for ``start``'s direct targets)."""
-    frontier = cut_lineage(start.select("id").distinct().withColumn("hops", F.lit(1)))
-    reached = frontier
+    (hops counted from 1 for ``start``'s direct targets).
+
+    One checkpoint per level: the reached set with its hop counts; the next
+    frontier is the slice of it found in the last level.
+    """
+    reached = cut_lineage(start.select("id").distinct().withColumn("hops", F.lit(1)))
     level = 1
+    frontier = reached
     while frontier.limit(1).count() > 0:
         if level > max_levels:
             raise RuntimeError(f"traversal did not converge within {max_levels} levels")
@@ -55,12 +59,12 @@ def _frontier_loop(start: DataFrame, edges: DataFrame, max_levels: int) -> DataF
             frontier.join(edges, frontier["id"] == edges["src"])
             .select(F.col("dst").alias("id"))
             .distinct()
-            .join(reached, "id", "left_anti")
+            .join(reached.select("id"), "id", "left_anti")
             .withColumn("hops", F.lit(level + 1))
         )
-        frontier = cut_lineage(nxt)
-        reached = cut_lineage(reached.unionByName(frontier))
+        reached = cut_lineage(reached.unionByName(nxt))
         level += 1
+        frontier = reached.filter(F.col("hops") == level).select("id", "hops")
     return reached
 
 

@@ -174,7 +174,7 @@ def birthday_events(spark: SparkSession, data_dir: str, salt: int = 64) -> DataF
     replicated to every bucket. People that match nothing are found on the
     people side alone, so every unmatched row appears exactly once.
     """
-    events = _event_month_day(clean_events_df(spark, data_dir).drop("loc_unused"))
+    events = _event_month_day(clean_events_df(spark, data_dir))
     people = _person_month_day(load(spark, data_dir, "notable_people")).select(
         "name", F.col("description").alias("pers_desc"), "birthday", "md"
     )
