@@ -123,18 +123,29 @@ def path_exists(vertices: DataFrame, edges: DataFrame, source: str, dest: str,
     )
 
 
-def transitive_closure(edges: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_levels: int = MAX_LEVELS, rewrite_every: int = 4) -> DataFrame:
     """All ``(src, dst)`` pairs joined by a directed path of at least one edge.
 
     Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge and keeps the new ones. Its size is the sum of
-    the reach of every vertex, which is what ``reachable_counts`` reports.
+    previous round by one edge and keeps the new ones. Every round's new pairs
+    are checkpointed; the pairs found so far are one checkpointed frame plus
+    the rounds since it was last rewritten, so the large frame is rewritten
+    only every ``rewrite_every`` rounds. Its size is the sum of the reach of
+    every vertex, which is what ``reach_counts`` reports.
     """
     base = edges.select("src", "dst").distinct()
-    closure = cut_lineage(base)
-    delta = closure
+    known = cut_lineage(base)
+    recent: list[DataFrame] = []
+    delta = known
     level = 1
     e = base.select(F.col("src").alias("mid"), F.col("dst").alias("nxt"))
+
+    def found() -> DataFrame:
+        out = known
+        for r in recent:
+            out = out.unionByName(r)
+        return out
+
     while delta.limit(1).count() > 0:
         if level > max_levels:
             raise RuntimeError(f"closure did not converge within {max_levels} levels")
@@ -142,12 +153,14 @@ def transitive_closure(edges: DataFrame, max_levels: int = MAX_LEVELS) -> DataFr
             delta.join(e, delta["dst"] == e["mid"])
             .select(F.col("src"), F.col("nxt").alias("dst"))
             .distinct()
-            .join(closure, ["src", "dst"], "left_anti")
+            .join(found(), ["src", "dst"], "left_anti")
         )
         delta = cut_lineage(step)
-        closure = cut_lineage(closure.unionByName(delta))
+        recent.append(delta)
+        if len(recent) >= rewrite_every:
+            known, recent = cut_lineage(found()), []
         level += 1
-    return closure
+    return found()
 
 
 def reach_counts(vertices: DataFrame, closure: DataFrame) -> DataFrame:
