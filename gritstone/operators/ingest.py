@@ -81,8 +81,12 @@ def key_rejects(classified: DataFrame) -> DataFrame:
 
 
 def keep_one_per_key(classified: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
-    """One line per row key: the smallest (file, offset), with ``copies``."""
-    valid = classified.filter(F.col("status") == "valid")
+    """One line per row key: the smallest (file, offset), with ``copies``.
+
+    A line is valid exactly when it has a row key, so the filter tests only
+    the key (the cheaper condition to push below the key projection).
+    """
+    valid = classified.filter(F.col("row_id").isNotNull())
     payload = F.struct("file", "offset", "line", *fields)
     best = valid.groupBy("row_id").agg(
         F.min_by(payload, F.struct("file", "offset")).alias("w"), F.count(F.lit(1)).alias("copies")
