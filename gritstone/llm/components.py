@@ -1,0 +1,33 @@
+"""Connected components of a table of links, by spreading the smallest label and jumping along labels."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gritstone.session import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(id, component) for every id in ``links`` (columns a, b); the component is its smallest id.
+
+    Each round takes the smallest label among neighbours, then the label of that label, so the number of rounds grows
+    with the logarithm of the longest chain. A round works by joins and partial minima: no component is gathered
+    anywhere. Empty input gives an empty table.
+    """
+    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = cut_lineage(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("component")))
+    while True:
+        near = (
+            both.join(labels.withColumnRenamed("id", "b"), "b")
+            .groupBy(F.col("a").alias("id"))
+            .agg(F.min("component").alias("near"))
+        )
+        lower = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("via"))
+        jumped = cut_lineage(
+            lower.join(labels.select(F.col("id").alias("via"), F.col("component").alias("end")), "via")
+            .select("id", F.least("via", "end").alias("component"), (F.least("via", "end") != F.col("old")).alias("moved"))
+        )
+        labels = jumped.select("id", "component")
+        if jumped.where("moved").isEmpty():
+            return labels
