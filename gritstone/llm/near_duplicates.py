@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gritstone.llm.minhash import band_keys, band_rows, linked_components, min_samples, odd_sketch
@@ -76,3 +76,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     ).withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id"))).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     )
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+
+    Documents without links stay, also empty ones and those without doc_id. Of rows that repeat a kept doc_id one stays.
+    """
+    found = near_duplicate_groups(docs, percent, size)
+    kept = found.where("kept and doc_id is not null").select(F.col("doc_id").alias("id_")).distinct()
+    copy = F.row_number().over(Window.partitionBy("id_").orderBy("id_"))
+    once = docs.join(kept, F.col("doc_id") == F.col("id_")).withColumn("copy_", copy).where("copy_ = 1")
+    return once.select(*docs.columns).union(docs.where("doc_id is null"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gritstone.llm.minhash import band_keys, band_rows, linked_components, min_samples_of_runs, odd_sketch
-from gritstone.llm.words import hash_words, mix, shingle_sets, slices
+from gritstone.llm.words import hash_words, line_starts, mix, shingle_sets, slices
 from gritstone.session import cut_lineage
 
 SAMPLES = 48
@@ -18,24 +18,11 @@ SKETCH_WORDS = 4
 SHINGLE = 5
 
 
-def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each line of each row starts (closed by the end of the data), its row, and its number in the row."""
-    opens = np.zeros(len(data) + 1, bool)
-    opens[np.flatnonzero(data == 10) + 1] = True
-    opens[offsets] = True
-    lines = np.flatnonzero(opens)
-    if len(lines) and lines[-1] != len(data):
-        lines = np.append(lines, len(data))
-    # Of rows that start at the same byte only the last has text; a line opened by a row's last newline is empty.
-    row = np.searchsorted(offsets, lines[:-1], "right") - 1
-    return lines, row, np.arange(len(row)) - np.searchsorted(row, row)
-
-
 def _signatures(min_words: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in slices(batch.column(1)):
-                lines, row, number = _paragraphs(data, offsets)
+                lines, row, number = line_starts(data, offsets)
                 words, bounds = hash_words(data, lines)
                 long = np.flatnonzero(np.diff(bounds) >= max(min_words, SHINGLE))
                 if not len(long):

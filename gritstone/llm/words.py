@@ -81,6 +81,19 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
 
 
+def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each line of each row starts (closed by the end of the data), its row, and its number in the row."""
+    opens = np.zeros(len(data) + 1, bool)
+    opens[np.flatnonzero(data == 10) + 1] = True
+    opens[offsets] = True
+    lines = np.flatnonzero(opens)
+    if len(lines) and lines[-1] != len(data):
+        lines = np.append(lines, len(data))
+    # Of rows that start at the same byte only the last has text; a line opened by a row's last newline is empty.
+    row = np.searchsorted(offsets, lines[:-1], "right") - 1
+    return lines, row, np.arange(len(row)) - np.searchsorted(row, row)
+
+
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """For each row its distinct shingles of ``size`` words, sorted; fewer words make one shingle, none an empty set."""
     full = max(0, len(words) - size + 1)
