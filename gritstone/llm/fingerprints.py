@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gritstone.llm.words import hash_words, line_starts, mix, slices
 
@@ -53,14 +55,23 @@ def _write(exact: np.ndarray, alike: np.ndarray) -> str:
     return base64.b64encode(exact.astype("<u4").tobytes() + alike.astype("<i2").tobytes()).decode()
 
 
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of each whole text as base64 text; null counts as empty."""
+def fingerprinted(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+    """``rows`` with each text column in ``texts`` replaced by the fingerprint of its whole text, under the name given.
 
-    def run(texts: pd.Series) -> pd.Series:
-        texts = texts.fillna("")
-        return pd.Series([_write(_exact(t), a) for t, a in zip(texts, _alike(pa.array(texts, pa.large_string())), strict=True)], dtype=object)
+    A fingerprint is base64 text. Null counts as empty; all other columns stay, repeated and empty rows too.
+    """
+    schema = StructType([StructField(texts.get(f.name, f.name), StringType() if f.name in texts else f.dataType) for f in rows.schema])
 
-    return F.pandas_udf(run, "string")(text)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = []
+            for name, column in zip(batch.schema.names, batch.columns, strict=True):
+                if name in texts:
+                    column = pa.array([_write(_exact(text.as_py() or ""), alike) for text, alike in zip(column, _alike(column), strict=True)], pa.string())
+                columns.append(column)
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(run, schema)
 
 
 def changed(whole: str, part: str, sign: int) -> str:
