@@ -106,7 +106,10 @@ def _links_across(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
             common = np.add.reduceat(mine[items], starts)
             mine[own] = 0
             y = np.flatnonzero((which != which[x]) & similar(common, sizes[x], sizes, percent))
-            yield np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])
+            # One link joins a component; more between the same two would only grow with the square of their sizes.
+            joined, first = np.unique(which[y], return_index=True)
+            yield np.minimum(ids[x], ids[y[first]]), np.maximum(ids[x], ids[y[first]])
+            which[np.isin(which, joined)] = which[x]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -151,6 +154,8 @@ def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame]
         .where("size > 1")
     )
 
+    full = cut_lineage(members(shared.select("id").distinct()))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) that are similar: by size and sketch first, then by their full sets."""
         sides = [sketches.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab"]
@@ -160,7 +165,6 @@ def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame]
             .where(_differing("sketch_a", "sketch_b") <= limit)
             .select("a", "b")
         )
-        full = members(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct())
         both = likely.join(full.select(F.col("id").alias("a"), F.col("items").alias("of_a")), "a").join(
             full.select(F.col("id").alias("b"), F.col("items").alias("of_b")), "b"
         )
@@ -179,7 +183,6 @@ def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame]
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "component", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
     )
-    crowded = cut_lineage(crowded)
-    together = crowded.join(members(crowded.select("id").distinct()), "id").repartition("bucket").sortWithinPartitions("bucket")
+    together = crowded.join(full, "id").repartition("bucket").sortWithinPartitions("bucket")
     missed = cut_lineage(together.mapInPandas(_links_across(percent), "a long, b long").distinct())
     return parts if missed.isEmpty() else connected_components(links.union(missed))

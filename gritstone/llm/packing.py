@@ -53,16 +53,14 @@ def pieces(docs: DataFrame, ranks_file: str, capacity: int) -> DataFrame:
 
 def equal_groups(counts: Mapping[int, int], groups: int) -> list[dict[int, int]]:
     """Cut a histogram of lengths, in ascending order, into groups of equally many items."""
-    total, seen, out = sum(counts.values()), 0, []
+    total, seen, out = sum(counts.values()), 0, defaultdict(dict)
     for length, n in sorted(counts.items()):
         while n:
-            end = -(-total * (len(out) or 1) // groups)
-            if not out or seen >= end:
-                out.append({})
-                continue
-            out[-1][length] = fit = min(n, end - seen)
+            group = seen * groups // total
+            fit = min(n, -(-(group + 1) * total // groups) - seen)
+            out[group][length] = fit
             seen, n = seen + fit, n - fit
-    return out
+    return list(out.values())
 
 
 def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
