@@ -6,8 +6,7 @@ checkpoint into the shared checkpoint folder so the plan does not grow with
 the number of levels and a lost executor recomputes one level only. The
 driver asks only whether the frontier is empty; the graph stays distributed.
 
-A loop that has not converged after ``max_levels`` levels raises instead of
-returning partial results.
+Every loop ends by itself: each level must add something new.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gritstone.session import cut_lineage
 
-MAX_LEVELS = 100_000
 
 
 def adjacency_to_graph(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -42,19 +40,18 @@ def adjacency_to_graph(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
     return owners, vertices, edges
 
 
-def _frontier_loop(start: DataFrame, edges: DataFrame, max_levels: int) -> DataFrame:
+def _frontier_loop(start: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, hops)`` of every vertex reachable from the vertices in ``start``
     (hops counted from 1 for ``start``'s direct targets).
 
     One checkpoint per level: the reached set with its hop counts; the next
     frontier is the slice of it found in the last level.
     """
+    edges = cut_lineage(edges)
     reached = cut_lineage(start.select("id").distinct().withColumn("hops", F.lit(1)))
     level = 1
     frontier = reached
     while frontier.limit(1).count() > 0:
-        if level > max_levels:
-            raise RuntimeError(f"traversal did not converge within {max_levels} levels")
         nxt = (
             frontier.join(edges, frontier["id"] == edges["src"])
             .select(F.col("dst").alias("id"))
@@ -68,8 +65,7 @@ def _frontier_loop(start: DataFrame, edges: DataFrame, max_levels: int) -> DataF
     return reached
 
 
-def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str, include_source: bool = False,
-                  max_levels: int = MAX_LEVELS) -> DataFrame:
+def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str, include_source: bool = False) -> DataFrame:
     """Least number of edges on a directed path of at least one edge from ``source``.
 
     Every vertex gets a row; ``hops`` is NULL and ``label`` ``no path`` when
@@ -77,7 +73,7 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str, include_so
     ``include_source``.
     """
     first = edges.filter(F.col("src") == source).select(F.col("dst").alias("id"))
-    reached = _frontier_loop(first, edges, max_levels)
+    reached = _frontier_loop(first, edges)
     out = vertices.join(reached, "id", "left")
     hops = F.col("hops")
     if include_source:
@@ -87,8 +83,7 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source: str, include_so
     ).withColumn("label", F.coalesce(F.col("hops").cast("string"), F.lit("no path")))
 
 
-def path_exists(vertices: DataFrame, edges: DataFrame, source: str, dest: str,
-                max_levels: int = MAX_LEVELS) -> DataFrame:
+def path_exists(vertices: DataFrame, edges: DataFrame, source: str, dest: str) -> DataFrame:
     """One row: whether each endpoint is a vertex and whether a path of at least one edge joins them.
 
     The search stops at the first level that reaches ``dest``.
@@ -108,8 +103,6 @@ def path_exists(vertices: DataFrame, edges: DataFrame, source: str, dest: str,
                 break
             if frontier.limit(1).count() == 0:
                 break
-            if level > max_levels:
-                raise RuntimeError(f"traversal did not converge within {max_levels} levels")
             nxt = (
                 frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id")).distinct()
                 .join(reached, "id", "left_anti")
@@ -123,7 +116,7 @@ def path_exists(vertices: DataFrame, edges: DataFrame, source: str, dest: str,
     )
 
 
-def transitive_closure(edges: DataFrame, max_levels: int = MAX_LEVELS, rewrite_every: int = 4) -> DataFrame:
+def transitive_closure(edges: DataFrame, rewrite_every: int = 4) -> DataFrame:
     """All ``(src, dst)`` pairs joined by a directed path of at least one edge.
 
     Semi-naive evaluation: each round extends only the pairs found in the
@@ -147,8 +140,6 @@ def transitive_closure(edges: DataFrame, max_levels: int = MAX_LEVELS, rewrite_e
         return out
 
     while delta.limit(1).count() > 0:
-        if level > max_levels:
-            raise RuntimeError(f"closure did not converge within {max_levels} levels")
         step = (
             delta.join(e, delta["dst"] == e["mid"])
             .select(F.col("src"), F.col("nxt").alias("dst"))

@@ -28,8 +28,6 @@ from gritstone.functions.keys import FEED_FIELDS, split_feed_line, with_key_colu
 
 DEFAULT_INGEST_TS = 1356998400000
 CELL_FAMILY = "cf"
-# Split lists larger than this are not inlined into the plan.
-MAX_SPLITS = 100_000
 
 CELL_COLUMNS = ["row_id", "family", "qualifier", "visibility", "ts", "value"]
 
@@ -110,12 +108,9 @@ def to_cells(kept: DataFrame, ts: int, fields: Sequence[str] = FEED_FIELDS, fami
 
 
 def sorted_splits(spark: SparkSession, splits: DataFrame, col: str = "split") -> list[str]:
-    """The distinct split points sorted as text (a small, bounded list)."""
+    """The distinct split points sorted as text."""
     distinct = splits.select(F.col(col).alias("s")).filter(F.col("s").isNotNull()).distinct()
-    rows = distinct.orderBy("s").limit(MAX_SPLITS + 1).collect()
-    if len(rows) > MAX_SPLITS:
-        raise ValueError(f"more than {MAX_SPLITS} split points")
-    return [r["s"] for r in rows]
+    return [r["s"] for r in distinct.orderBy("s").collect()]
 
 
 def bucket_of(key: Column, splits: Sequence[str]) -> Column:

@@ -1,26 +1,11 @@
-"""Join helpers that decide between a broadcast and a shuffle on measured size.
-
-A side is broadcast only after its row count has been checked against a
-bound; beyond the bound the join is a plain shuffle join, where adaptive
-execution splits skewed partitions at run time.
-"""
+"""Joining a large table to a lookup."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are sent whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large table to a lookup, broadcasting the lookup only when it is small."""
-    side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
-    return big.join(side, on, how)
+def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a large table to a lookup. Spark broadcasts the lookup if its size in bytes allows it, else adaptive
+    execution splits the large partitions of a shuffle join."""
+    return big.join(lookup, on, how)

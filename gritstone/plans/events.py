@@ -123,11 +123,11 @@ def holiday_matches(events: DataFrame, holidays: DataFrame) -> DataFrame:
     """Events joined to holidays on MM-dd of the event date.
 
     The holiday table is a fixed calendar list (at most one row per day of the
-    year and description) and is broadcast, so the event side is not shuffled.
+    year and description), so Spark broadcasts it by its size and the event side is not shuffled.
     """
     md = F.date_format(F.col("event_date"), "MM-dd")
     return events.filter(F.col("event_date").isNotNull()).join(
-        F.broadcast(holidays), md == holidays["yearly_date"], "inner"
+        holidays, md == holidays["yearly_date"], "inner"
     )
 
 

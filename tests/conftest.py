@@ -12,16 +12,7 @@ import tempfile
 import pytest
 
 from gritstone.session import local_session
-
-RAW_TABLES = [
-    "incident_reports", "ingest_lines", "weblog_entries", "ip_countries", "notable_people", "yearly_holidays",
-    "text_lines", "keyword_list", "org_lines", "split_points", "cell_mutations", "user_auths",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
+from raw_tables import data_root
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,12 +31,3 @@ def sf_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(sf_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    return con

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck
+from raw_tables import data_root, duck
 from gritstone.plans import cells, events, graph, ingest, text, weblogs
 from gritstone.streaming import jobs as streaming
 from rows import assert_same, duck_bag, spark_bag
