@@ -81,9 +81,8 @@ def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 20) -
     """
     rows = band_rows(percent, SAMPLES, 1e-4)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    found = cut_lineage(
-        texts.mapInArrow(_signatures(min_words, rows), "doc_id long, paragraph long, words long, n long, high long, low long, bands array<long>, sketch array<long>")
-    )
+    # Read twice rather than stored: the second time only the narrow columns are wanted, the bands being as large as the text.
+    found = texts.mapInArrow(_signatures(min_words, rows), "doc_id long, paragraph long, words long, n long, high long, low long, bands array<long>, sketch array<long>")
     place = F.struct("doc_id", "paragraph")
     sets = cut_lineage(
         found.groupBy("high", "low")
