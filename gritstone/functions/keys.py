@@ -14,8 +14,8 @@ cluster together and, within a place, newer dates sort first.
 
 Validation follows the order in which a key is built: latitude, longitude,
 then date. Within a coordinate: more than two dot-separated pieces, an integer
-part that is not a signed 32-bit integer, an integer part outside -90..90, then
-a fraction that is not plain digits within the 32-bit range.
+part that is not an optional sign and digits, an integer part outside -90..90,
+then a fraction that is not plain digits within the 32-bit range.
 """
 
 from __future__ import annotations
@@ -42,47 +42,6 @@ def split_feed_line(line: Column, sep: str = "\t") -> Column:
     return F.split(F.regexp_replace(line, "(" + quoted + ")+$", ""), quoted, -1)
 
 
-def _coordinate_parts(coord: Column):
-    # A dot-split that drops trailing empty pieces ("33." has one piece).
-    pieces = F.split(F.regexp_replace(coord, r"\.+$", ""), r"\.", -1)
-    whole_text = F.get(pieces, 0)
-    fraction_text = F.get(pieces, 1)
-    whole = F.when(whole_text.rlike(r"^[+-]?[0-9]+$"), whole_text.try_cast("int"))
-    fraction = F.when(fraction_text.rlike(r"^[0-9]+$"), fraction_text.try_cast("int"))
-    return pieces, whole_text, fraction_text, whole, fraction
-
-
-def coordinate_problem(coord: Column) -> Column:
-    """Why a coordinate cannot be keyed (``malformed``, ``non-numeric``,
-    ``out of range``), or NULL when it can."""
-    pieces, _, fraction_text, whole, fraction = _coordinate_parts(coord)
-    return (
-        F.when(coord.isNull(), F.lit("non-numeric"))
-        .when(F.size(pieces) > 2, F.lit("malformed"))
-        .when(whole.isNull(), F.lit("non-numeric"))
-        .when((whole < -90) | (whole > 90), F.lit("out of range"))
-        .when(fraction_text.isNotNull() & fraction.isNull(), F.lit("non-numeric"))
-    )
-
-
-def coordinate_digits(coord: Column) -> Column:
-    """The key digits of one coordinate; NULL when it cannot be keyed."""
-    _, _, _, whole, fraction = _coordinate_parts(coord)
-    digits = F.concat(F.lpad((whole + 90).cast("string"), 3, "0"), F.coalesce(fraction.cast("string"), F.lit("")))
-    return F.when(coordinate_problem(coord).isNull(), digits)
-
-
-def zorder(lat: Column, lon: Column) -> Column:
-    """Interleaved key digits of latitude and longitude text, latitude first."""
-    a = coordinate_digits(lat)
-    b = coordinate_digits(lon)
-    width = F.greatest(F.length(a), F.length(b))
-    a_pad = F.rpad(a, width, "0")
-    b_pad = F.rpad(b, width, "0")
-    pairs = F.zip_with(F.split(a_pad, "", -1), F.split(b_pad, "", -1), lambda x, y: F.concat(x, y))
-    return F.when(a.isNotNull() & b.isNotNull(), F.array_join(pairs, ""))
-
-
 def key_date(dtg: Column) -> Column:
     """The date a key can be built from: a real strict ``yyyy-MM-dd`` date from 1970 on."""
     d = strict_iso_date(dtg)
@@ -95,48 +54,31 @@ def reverse_time(dtg: Column) -> Column:
     return F.lit(LONG_MAX).cast("long") - F.unix_date(d).cast("long") * F.lit(MS_PER_DAY).cast("long")
 
 
-def row_key(lat: Column, lon: Column, dtg: Column) -> Column:
-    """``<z-order>_<reverse time>``; NULL when any part is invalid."""
-    return F.concat(zorder(lat, lon), F.lit("_"), reverse_time(dtg).cast("string"))
-
-
-def key_reject_reason(lat: Column, lon: Column, dtg: Column) -> Column:
-    """The first reason the key cannot be built, checking latitude, longitude, then date."""
-    lat_p = coordinate_problem(lat)
-    lon_p = coordinate_problem(lon)
-    return (
-        F.when(lat_p.isNotNull(), F.concat(F.lit("latitude "), lat_p))
-        .when(lon_p.isNotNull(), F.concat(F.lit("longitude "), lon_p))
-        .when(key_date(dtg).isNull(), F.lit("date invalid"))
-    )
-
-
-
 def _coordinate_info(coord: Column) -> Column:
-    """``struct(problem, digits)`` of one coordinate, parsing the text once."""
-    pieces = F.split(F.regexp_replace(coord, r"\.+$", ""), r"\.", -1)
+    """``struct(problem, digits)`` of one coordinate, parsing the text once. One trailing dot is no fraction."""
 
     def parsed(p):
-        whole_text, fraction_text = F.get(p, 0), F.get(p, 1)
+        whole_text, fraction_text = F.get(p, 0), F.when(F.get(p, 1) != "", F.get(p, 1))
         return F.struct(
             F.size(p).alias("n"),
-            F.when(whole_text.rlike(r"^[+-]?[0-9]+$"), whole_text.try_cast("int")).alias("w"),
+            whole_text.rlike(r"^[+-]?[0-9]+\z").alias("number"),
+            whole_text.try_cast("int").alias("w"),
             fraction_text.alias("ft"),
-            F.when(fraction_text.rlike(r"^[0-9]+$"), fraction_text.try_cast("int")).alias("f"),
+            F.when(fraction_text.rlike(r"^[0-9]+\z"), fraction_text.try_cast("int")).alias("f"),
         )
 
     def info(v):
         problem = (
             F.when(coord.isNull(), F.lit("non-numeric"))
             .when(v["n"] > 2, F.lit("malformed"))
-            .when(v["w"].isNull(), F.lit("non-numeric"))
-            .when((v["w"] < -90) | (v["w"] > 90), F.lit("out of range"))
+            .when(~v["number"], F.lit("non-numeric"))
+            .when(v["w"].isNull() | (v["w"] < -90) | (v["w"] > 90), F.lit("out of range"))
             .when(v["ft"].isNotNull() & v["f"].isNull(), F.lit("non-numeric"))
         )
         digits = F.concat(F.lpad((v["w"] + 90).cast("string"), 3, "0"), F.coalesce(v["f"].cast("string"), F.lit("")))
         return F.struct(problem.alias("problem"), F.when(problem.isNull(), digits).alias("digits"))
 
-    return let(let(pieces, parsed), info)
+    return let(let(F.split(coord, r"\.", -1), parsed), info)
 
 
 def key_parts(lat: Column, lon: Column, dtg: Column) -> Column:
@@ -170,11 +112,7 @@ def key_parts(lat: Column, lon: Column, dtg: Column) -> Column:
 
 
 def with_key_columns(df: DataFrame, lat: str = "lat", lon: str = "lon", dtg: str = "dtg") -> DataFrame:
-    """Add ``zorder``, ``reverse_time``, ``row_id`` and ``reason`` to ``df``.
-
-    The values equal ``zorder``, ``reverse_time``, ``row_id`` and
-    ``key_reject_reason``; here every input is parsed once per row.
-    """
+    """Add ``zorder``, ``reverse_time``, ``row_id`` and ``reason`` (why there is no key) to ``df``."""
     k = key_parts(F.col(lat), F.col(lon), F.col(dtg))
     return df.withColumn("_k", k).select(
         *df.columns, *[F.col("_k")[c].alias(c) for c in ("zorder", "reverse_time", "row_id", "reason")]

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number spelled out: optional sign, ASCII digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A strict ISO calendar date shape; the calendar check is done by try_to_date.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def decimal_or_null(c: Column) -> Column:
@@ -23,7 +23,7 @@ def decimal_or_null(c: Column) -> Column:
 def count_or_null(c: Column) -> Column:
     """Digit text with optional surrounding spaces as INT; anything else NULL."""
     t = F.trim(c)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def blank_to(c: Column, default: str) -> Column:
@@ -76,7 +76,7 @@ def dmy_to_date(raw: Column, pivot: int = 30) -> Column:
         month = F.when(swap, v["a"]).otherwise(v["b"])
         return F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
 
-    ok = raw.rlike(r"^[0-9]+/[0-9]+/[0-9]+$")
+    ok = raw.rlike(r"^[0-9]+/[0-9]+/[0-9]+\z")
     return F.when(ok, let(let(F.split(raw, "/", -1), parts), build))
 
 

@@ -38,6 +38,11 @@ VIOLATION_TEXT = {
 MUTATION_COLUMNS = ["mutation_id", "row_id", "ts", "received_at", "updates"]
 
 
+def arrival() -> Column:
+    """Orders the copies of a mutation: by arrival, then row id, timestamp and content."""
+    return F.struct("received_at", "row_id", "ts", F.xxhash64("updates").alias("content"))
+
+
 def distinct_mutations(mutations: DataFrame) -> DataFrame:
     """One record per ``mutation_id``; a replayed mutation is applied once.
 
@@ -45,8 +50,7 @@ def distinct_mutations(mutations: DataFrame) -> DataFrame:
     id, timestamp and content), so the choice does not depend on partitioning.
     """
     record = F.struct(*[F.col(c) for c in MUTATION_COLUMNS])
-    order = F.struct("received_at", "row_id", "ts", F.to_json("updates").alias("u"))
-    first = mutations.groupBy("mutation_id").agg(F.min_by(record, order).alias("m"))
+    first = mutations.groupBy("mutation_id").agg(F.min_by(record, arrival()).alias("m"))
     return first.select(*[F.col("m")[c].alias(c) for c in MUTATION_COLUMNS])
 
 
@@ -134,7 +138,7 @@ def user_label_visibility(cells: DataFrame, users: DataFrame, user_col: str = "u
 
 def sum_versions(versions: DataFrame) -> DataFrame:
     """Per row: the sum and number of versions whose value is an optional minus and digits."""
-    counted = versions.filter(F.col("value").rlike(r"^-?[0-9]+$")).withColumn(
+    counted = versions.filter(F.col("value").rlike(r"^-?[0-9]+\z")).withColumn(
         "_n", F.col("value").try_cast("long")
     ).filter(F.col("_n").isNotNull())
     return counted.groupBy("row_id").agg(

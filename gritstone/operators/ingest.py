@@ -13,8 +13,8 @@ The pipeline, all in one lazy plan:
 4. ``assign_buckets``: the sorted range bucket of each row key given split
    points: the number of splits strictly below the key.
 5. ``write_cells``: range-partition on the row key, sort within partitions and
-   write one folder per bucket, replacing only this ingest's folders so a
-   re-run leaves the table unchanged.
+   write one folder per bucket inside the ingest's own folder. A re-run replaces
+   that folder, so it leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ DEFAULT_INGEST_TS = 1356998400000
 CELL_FAMILY = "cf"
 
 CELL_COLUMNS = ["row_id", "family", "qualifier", "visibility", "ts", "value"]
+CELL_SCHEMA = "row_id string, family string, qualifier string, visibility string, ts long, value string, bucket int"
 
 
 def classify_lines(lines: DataFrame, key_fn: Callable[[dict[str, Column]], Column] | None = None,
@@ -92,6 +93,11 @@ def keep_one_per_key(classified: DataFrame, fields: Sequence[str] = FEED_FIELDS)
     return best.select("row_id", *[F.col("w")[c].alias(c) for c in ["file", "offset", "line", *fields]], "copies")
 
 
+def _is_stored(value: Column) -> Column:
+    """Whether a field gives a cell: empty text does, NULL and the word NULL do not."""
+    return value.isNotNull() & (F.upper(value) != "NULL")
+
+
 def to_cells(kept: DataFrame, ts: int, fields: Sequence[str] = FEED_FIELDS, family: str = CELL_FAMILY,
              visibility: dict[str, str] | None = None) -> DataFrame:
     """One cell per field of each kept line; fields equal to NULL (any case) are skipped."""
@@ -101,7 +107,7 @@ def to_cells(kept: DataFrame, ts: int, fields: Sequence[str] = FEED_FIELDS, fami
         for q in fields
     ])
     exploded = kept.select("row_id", F.inline(cells))
-    return exploded.filter(F.col("value").isNotNull() & (F.upper("value") != "NULL")).select(
+    return exploded.filter(_is_stored(F.col("value"))).select(
         "row_id", F.lit(family).alias("family"), "qualifier", "visibility",
         F.lit(ts).cast("long").alias("ts"), "value",
     )
@@ -137,49 +143,46 @@ def bucket_summary(kept: DataFrame, splits: Sequence[str]) -> DataFrame:
     )
 
 
-def ingest_metrics(classified: DataFrame, kept: DataFrame, cells: DataFrame) -> DataFrame:
+def ingest_metrics(classified: DataFrame, kept: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
     """Six counts that reconcile an ingest: lines = malformed + key_rejected + duplicates + ingested."""
-    spark = classified.sparkSession
-    per_status = classified.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    parts = (
-        per_status.select(F.lit("lines").alias("metric"), "n")
-        .unionByName(per_status.filter(F.col("status") != "valid").select(F.col("status").alias("metric"), "n"))
-        .unionByName(kept.groupBy().agg(F.sum(F.col("copies") - 1).alias("n")).select(F.lit("duplicates").alias("metric"), "n"))
-        .unionByName(kept.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit("ingested").alias("metric"), "n"))
-        .unionByName(cells.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit("cells").alias("metric"), "n"))
+    per_line = classified.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("status") == "malformed").alias("malformed"),
+        F.count_if(F.col("status") == "key_rejected").alias("key_rejected"),
     )
-    names = spark.createDataFrame(
-        [(m,) for m in ["lines", "malformed", "key_rejected", "duplicates", "ingested", "cells"]], "metric string"
+    stored = sum((_is_stored(F.col(name)).cast("long") for name in fields), F.lit(0))
+    per_key = kept.agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicates"),
+        F.count(F.lit(1)).alias("ingested"),
+        F.coalesce(F.sum(stored), F.lit(0)).alias("cells"),
     )
-    totals = parts.groupBy("metric").agg(F.sum("n").alias("n"))
-    return names.join(totals, "metric", "left").select("metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+    def rows(counts: DataFrame) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("n")) for c in counts.columns]
+        return counts.select(F.inline(F.array(*pairs)))
+
+    return rows(per_line).unionByName(rows(per_key))
 
 
-def write_cells(cells: DataFrame, path: str, batch: str, partitions: int | None = None) -> None:
-    """Write bucketed cells under ``path``, replacing only the folders of ``batch``.
+def write_cells(cells: DataFrame, path: str, batch: str) -> None:
+    """Store bucketed cells as ``batch`` of the table at ``path``, replacing that batch as a whole and no other.
 
     Rows are range-partitioned on the row key (so buckets, being key ranges,
     are spread over many tasks rather than one task each) and sorted within
     each partition, so every written file is sorted by row key.
     """
-    spark = cells.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        cells.withColumn("batch", F.lit(batch))
-        .repartitionByRange(n, "row_id")
-        .sortWithinPartitions("row_id", "family", "qualifier", "visibility")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", "bucket")
-        .parquet(path)
+        cells.repartitionByRange(n, "row_id")
+        .sortWithinPartitions("bucket", "row_id", "family", "qualifier", "visibility")
+        .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch={batch}")
     )
 
 
 def read_cells(spark: SparkSession, path: str, batch: str | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    if batch is not None:
-        df = df.filter(F.col("batch") == batch)
-    return df.select(*CELL_COLUMNS, F.col("bucket").cast("int").alias("bucket"))
+    """The cells of one batch, or of the whole table."""
+    folder = path if batch is None else f"{path}/batch={batch}"
+    return spark.read.schema(CELL_SCHEMA).parquet(folder).select(*CELL_COLUMNS, "bucket")
 
 
 def write_rejects(classified: DataFrame, path: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gritstone.operators import cells
-from gritstone.session import output_path
+from gritstone.session import input_tag, output_path
 from gritstone.sources.tables import load
 
 MUTATIONS = "cell_mutations"
@@ -29,31 +29,38 @@ def all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_versions(versions: DataFrame, path: str, batch: str) -> None:
-    """Write versions under ``batch``, replacing only that batch (idempotent re-runs)."""
+    """Add versions to the table at ``path`` as ``batch``; only an earlier copy of the same batch is replaced."""
     (
-        versions.withColumn("batch", F.lit(batch))
-        .repartition("row_id")
+        versions.repartitionByRange("row_id")
         .sortWithinPartitions("row_id", "family", "qualifier", "visibility", "ts")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch").parquet(path)
+        .write.mode("overwrite").parquet(f"{path}/batch={batch}")
     )
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """All stored versions, each (mutation_id, pos) once even if two batches hold it."""
+    """All versions stored at ``path``, each (mutation_id, pos) once even if two batches hold it."""
     return cells.dedupe_versions(spark.read.parquet(path).select(*cells.VERSION_COLUMNS))
 
 
+def upsert_mutations(spark: SparkSession, mutations: DataFrame, path: str, feed: str) -> str:
+    """Add every version that ``mutations`` carry to the cell table at ``path``; returns the folder of their batch.
+
+    The batch is named by ``feed``, where the mutations come from. Applying a feed again changes nothing, and the
+    versions of other feeds stay. ``current_cells(read_versions(spark, path))`` reads the newest over all of them.
+    """
+    batch = input_tag(feed)
+    store_versions(cells.versions_of(cells.distinct_mutations(mutations)), path, batch)
+    return f"{path}/batch={batch}"
+
+
 def apply_cell_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every put into the stored cell table and read back the current cells.
+    """Upsert every put into the stored cell table and read back the current cells of these puts.
 
-    All versions are kept (summing reads need them); the batch written here
-    replaces its own earlier copy, and versions are deduplicated on read, so
-    replays and re-runs leave the result unchanged.
+    All versions are kept (summing reads need them), also those of puts from other folders.
     """
     path = output_path(spark, "cell_tables", CELL_STORE)
-    store_versions(all_versions(spark, data_dir), path, "mutations")
-    return cells.current_cells(read_versions(spark, path))
+    batch = upsert_mutations(spark, load(spark, data_dir, MUTATIONS), path, data_dir)
+    return cells.current_cells(read_versions(spark, batch))
 
 
 def fetch_cell_columns(spark: SparkSession, data_dir: str,
@@ -91,10 +98,10 @@ def dtg_constraint_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     """Accept or reject each mutation; accepted ones are stored, rejected ones sent to a side output."""
     checked = cells.check_date_constraint(load(spark, data_dir, MUTATIONS), as_of)
     path = output_path(spark, "cell_tables", "constrained_cells")
-    store_versions(cells.versions_of(checked.filter("accepted")), path, "mutations")
+    store_versions(cells.versions_of(checked.filter("accepted")), path, input_tag(data_dir))
     checked.filter(~F.col("accepted")).select("mutation_id", "row_id", "codes", "ts", "updates").write.mode(
         "overwrite"
-    ).parquet(output_path(spark, "rejected_mutations"))
+    ).parquet(output_path(spark, "rejected_mutations", f"batch={input_tag(data_dir)}"))
     return checked.select("mutation_id", "row_id", "accepted", "codes")
 
 

@@ -12,11 +12,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gritstone.functions.parsing import strict_iso_date
 from gritstone.operators import ingest, udfs
 from gritstone.operators.cleaning import RAW_EVENT_COLUMNS
 from gritstone.plans.events import clean_events_df
-from gritstone.plans.ingest import run_bulk_ingest
-from gritstone.session import output_path
+from gritstone.plans.ingest import run_bulk_ingest, store_ingest
+from gritstone.session import input_tag, output_path
 from gritstone.sources.tables import load
 
 
@@ -92,7 +93,7 @@ def sorted_group_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_day_key(fields: dict[str, Column]) -> Column:
     """A row key of upper-cased place and ISO date: ``<PLACE>_<yyyy-MM-dd>``."""
-    day = F.when(fields["dtg"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(fields["dtg"], "yyyy-MM-dd"))
+    day = strict_iso_date(fields["dtg"])
     place = F.upper(F.trim(fields["loc"]))
     return F.when((place != "") & day.isNotNull(), F.concat(place, F.lit("_"), F.date_format(day, "yyyy-MM-dd")))
 
@@ -101,7 +102,7 @@ def custom_row_key(spark: SparkSession, data_dir: str, ingest_ts: int = ingest.D
     """Bulk ingest keyed by place and day instead of z-order and reverse time."""
     return run_bulk_ingest(
         spark, load(spark, data_dir, "ingest_lines"), load(spark, data_dir, "split_points"),
-        output_path(spark, "cell_tables", "event_cells_by_place"), ingest_ts, key_fn=place_day_key,
+        output_path(spark, "cell_tables", "event_cells_by_place"), data_dir, ingest_ts, key_fn=place_day_key,
     )
 
 
@@ -109,9 +110,10 @@ def delimited_ingest(spark: SparkSession, data_dir: str,
                      columns: str = "loc,dtg,type,atr:p1,lat,lon,src:p2,fat",
                      key_columns=("loc", "dtg"), family: str = "cf", sep: str = "\t",
                      ingest_ts: int = ingest.DEFAULT_INGEST_TS) -> DataFrame:
-    """Generic delimited ingest driven by ``qualifier[:visibility]`` specs (see ``ingest_delimited``)."""
+    """Store the feed's lines as cells by ``qualifier[:visibility]`` specs (see ``ingest_delimited``)."""
     lines = load(spark, data_dir, "ingest_lines")
-    return ingest_delimited(lines, columns, key_columns, family, sep, ingest_ts)
+    path = output_path(spark, "cell_tables", "delimited_cells")
+    return ingest_delimited(lines, columns, key_columns, path, data_dir, family, sep, ingest_ts)
 
 
 def parse_column_specs(columns: str) -> list[tuple[str, str]]:
@@ -128,13 +130,14 @@ def parse_column_specs(columns: str) -> list[tuple[str, str]]:
     return specs
 
 
-def ingest_delimited(lines: DataFrame, columns: str, key_columns, family: str = "cf", sep: str = "\t",
-                     ingest_ts: int = ingest.DEFAULT_INGEST_TS) -> DataFrame:
-    """Cells of every line holding exactly one field per spec.
+def ingest_delimited(lines: DataFrame, columns: str, key_columns, table_path: str, feed: str, family: str = "cf",
+                     sep: str = "\t", ingest_ts: int = ingest.DEFAULT_INGEST_TS) -> DataFrame:
+    """Store the cells of every line holding exactly one field per spec, and return them.
 
-    The row key joins the chosen key fields with ``_``; lines missing a key
-    field are skipped. Each field becomes a cell in ``family`` with the
-    spec's visibility; lines sharing a key keep the smallest (file, offset).
+    The row key joins the chosen key fields with ``_``. Lines missing a key field or with another number of fields
+    go to the table's quarantine with the reason. Each field becomes a cell in ``family`` with the spec's
+    visibility; lines sharing a key keep the smallest (file, offset). ``feed`` and ``ingest_ts`` name the batch, as in
+    ``run_bulk_ingest``.
     """
     specs = parse_column_specs(columns)
     names = [q for q, _ in specs]
@@ -150,6 +153,9 @@ def ingest_delimited(lines: DataFrame, columns: str, key_columns, family: str =
         return F.when(ok, F.concat_ws("_", *parts))
 
     cls = ingest.classify_lines(lines, key_fn, fields=names, sep=sep)
-    kept = ingest.keep_one_per_key(cls, fields=names)
-    return ingest.to_cells(kept, ingest_ts, fields=names, family=family, visibility=dict(specs))
+    stored = store_ingest(
+        cls, table_path, f"{input_tag(feed)}-{ingest_ts}",
+        lambda kept: ingest.assign_buckets(ingest.to_cells(kept, ingest_ts, names, family, dict(specs)), []), names,
+    )
+    return stored.drop("bucket")
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gritstone.functions.parsing import month_day_of_text
+from gritstone.functions.parsing import month_day_of_text, strict_iso_date
 from gritstone.operators import cleaning, timeseries
 from gritstone.sources.tables import create_table_as, load, overwrite_table, register_external, table_path
 
@@ -192,14 +192,14 @@ def birthday_events(spark: SparkSession, data_dir: str, salt: int = 64) -> DataF
 
 
 def birthday_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per distinct (name, birthday): events on that month-day and the first year."""
+    """Per distinct (name, birthday): events on that month-day and the first year. A birthday that is no real date
+    matches none."""
     events = _event_month_day(clean_events_df(spark, data_dir).filter(F.col("event_date").isNotNull()))
     per_day = events.groupBy("md").agg(
         F.count(F.lit(1)).alias("events"), F.min(F.year("event_date")).alias("first_year")
     )
-    people = _person_month_day(
-        load(spark, data_dir, "notable_people").filter(F.col("name").isNotNull()).select("name", "birthday").distinct()
-    )
+    people = load(spark, data_dir, "notable_people").filter(F.col("name").isNotNull()).select("name", "birthday").distinct()
+    people = people.withColumn("md", F.date_format(strict_iso_date(F.col("birthday")), "MM-dd"))
     return people.join(F.broadcast(per_day), "md", "left").select(
         "name", "birthday",
         F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
@@ -337,7 +337,7 @@ WITH clean AS ({CLEAN_EVENTS_SQL}),
 e AS (SELECT event_date, substr(strftime(event_date, '%Y-%m-%d'), 6) AS md FROM clean WHERE event_date IS NOT NULL),
 p AS (SELECT DISTINCT name, birthday FROM notable_people WHERE name IS NOT NULL)
 SELECT p.name, p.birthday, count(e.event_date) AS events, CAST(min(year(e.event_date)) AS INT) AS first_year
-FROM p LEFT JOIN e ON length(p.birthday) >= 6 AND substr(p.birthday, 6) = e.md
+FROM p LEFT JOIN e ON try_strptime(p.birthday, '%Y-%m-%d') IS NOT NULL AND substr(p.birthday, 6) = e.md
 GROUP BY p.name, p.birthday
 """
 

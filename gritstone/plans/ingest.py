@@ -7,15 +7,15 @@ before a write. See ``gritstone.operators.ingest`` for the stages.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gritstone.functions.keys import FEED_FIELDS, reverse_time, split_feed_line, with_key_columns
 from gritstone.operators import ingest
-from gritstone.session import output_path
+from gritstone.session import input_tag, output_path
 from gritstone.sources.tables import load
 
 LINES = "ingest_lines"
@@ -83,53 +83,51 @@ def split_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.bucket_summary(kept, splits)
 
 
-def build_cells(spark: SparkSession, lines: DataFrame, splits_df: DataFrame, ingest_ts: int,
-                key_fn: Callable[[dict[str, Column]], Column] | None = None):
-    """The staged ingest: ``(classified, kept, bucketed cells)`` as lazy DataFrames."""
-    cls = ingest.classify_lines(lines, key_fn)
-    kept = ingest.keep_one_per_key(cls)
-    cells = ingest.assign_buckets(ingest.to_cells(kept, ingest_ts), ingest.sorted_splits(spark, splits_df))
-    return cls, kept, cells
+def store_ingest(cls: DataFrame, table_path: str, batch: str, to_bucketed_cells: Callable[[DataFrame], DataFrame],
+                 fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
+    """Store classified lines as one batch of a cell table and return the batch's cells.
 
-
-def run_bulk_ingest(spark: SparkSession, lines: DataFrame, splits_df: DataFrame, table_path: str,
-                    ingest_ts: int = ingest.DEFAULT_INGEST_TS, key_fn=None) -> DataFrame:
-    """Ingest ``lines`` into the cell table at ``table_path`` and return this ingest's cells.
-
-    The table is created by the first write. Cells are written under a batch
-    named by ``ingest_ts`` and replace only that batch, so re-running the same
-    ingest leaves the table unchanged. Malformed lines and key rejects are
-    quarantined beside the table, and the ingest metrics are stored there.
+    Malformed lines and key rejects go to a quarantine beside the table, and so do the metrics. Each of the three
+    holds one folder per batch, which a re-run replaces as a whole.
     """
-    cls, kept, cells = build_cells(spark, lines, splits_df, ingest_ts, key_fn)
     # The classified lines feed three writes; keep them (recomputed from the
     # source if an executor holding them is lost) instead of parsing thrice.
     cls = cls.persist(StorageLevel.MEMORY_AND_DISK)
-    kept = ingest.keep_one_per_key(cls)
-    cells = ingest.assign_buckets(ingest.to_cells(kept, ingest_ts), ingest.sorted_splits(spark, splits_df))
-    batch = f"ts{ingest_ts}"
+    kept = ingest.keep_one_per_key(cls, fields).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ingest.write_cells(cells, table_path, batch)
+        ingest.write_cells(to_bucketed_cells(kept), table_path, batch)
         ingest.write_rejects(cls, f"{table_path}_quarantine/batch={batch}")
-        ingest.ingest_metrics(cls, kept, cells).write.mode("overwrite").parquet(
-            f"{table_path}_metrics/batch={batch}"
-        )
+        ingest.ingest_metrics(cls, kept, fields).write.mode("overwrite").parquet(f"{table_path}_metrics/batch={batch}")
     finally:
+        kept.unpersist()
         cls.unpersist()
-    return ingest.read_cells(spark, table_path, batch)
+    return ingest.read_cells(cls.sparkSession, table_path, batch)
+
+
+def run_bulk_ingest(spark: SparkSession, lines: DataFrame, splits_df: DataFrame, table_path: str, feed: str,
+                    ingest_ts: int = ingest.DEFAULT_INGEST_TS, key_fn=None) -> DataFrame:
+    """Ingest ``lines`` into the cell table at ``table_path`` and return this ingest's cells.
+
+    The table is created by the first write. The batch is named by ``feed`` (where the lines come from) and
+    ``ingest_ts``: the same feed ingested again replaces its earlier cells, other feeds keep theirs.
+    """
+    splits = ingest.sorted_splits(spark, splits_df)
+    return store_ingest(
+        ingest.classify_lines(lines, key_fn), table_path, f"{input_tag(feed)}-{ingest_ts}",
+        lambda kept: ingest.assign_buckets(ingest.to_cells(kept, ingest_ts), splits),
+    )
 
 
 def bulk_ingest_events(spark: SparkSession, data_dir: str, ingest_ts: int = ingest.DEFAULT_INGEST_TS) -> DataFrame:
     return run_bulk_ingest(
         spark, load(spark, data_dir, LINES), load(spark, data_dir, SPLITS),
-        output_path(spark, "cell_tables", CELL_TABLE), ingest_ts,
+        output_path(spark, "cell_tables", CELL_TABLE), data_dir, ingest_ts,
     )
 
 
-def ingest_metrics(spark: SparkSession, data_dir: str, ingest_ts: int = ingest.DEFAULT_INGEST_TS) -> DataFrame:
+def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     cls = classified(spark, data_dir)
-    kept = ingest.keep_one_per_key(cls)
-    return ingest.ingest_metrics(cls, kept, ingest.to_cells(kept, ingest_ts))
+    return ingest.ingest_metrics(cls, ingest.keep_one_per_key(cls))
 
 
 def field_value_counts(spark: SparkSession, data_dir: str, pos: int = 0) -> DataFrame:
@@ -169,19 +167,19 @@ WITH s AS (
   SELECT file, "offset", line, f[1] AS loc, f[2] AS dtg, f[5] AS lat, f[6] AS lon, f[7] AS src FROM s WHERE len(f) = 8
 ), c AS (
   SELECT *,
-    string_split(regexp_replace(lat, '\.+$', ''), '.') AS lp, string_split(regexp_replace(lon, '\.+$', ''), '.') AS op,
+    string_split(lat, '.') AS lp, string_split(lon, '.') AS op,
     CASE WHEN regexp_full_match(dtg, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(try_strptime(dtg, '%Y-%m-%d') AS DATE) END AS d
   FROM a
 ), v AS (
   SELECT *,
     CASE WHEN len(lp) > 2 THEN 'latitude malformed'
-         WHEN NOT regexp_full_match(lp[1], '[+-]?[0-9]+') OR TRY_CAST(lp[1] AS INT) IS NULL THEN 'latitude non-numeric'
-         WHEN TRY_CAST(lp[1] AS INT) NOT BETWEEN -90 AND 90 THEN 'latitude out of range'
-         WHEN len(lp) = 2 AND (NOT regexp_full_match(lp[2], '[0-9]+') OR TRY_CAST(lp[2] AS INT) IS NULL) THEN 'latitude non-numeric'
+         WHEN NOT regexp_full_match(lp[1], '[+-]?[0-9]+') THEN 'latitude non-numeric'
+         WHEN TRY_CAST(lp[1] AS HUGEINT) NOT BETWEEN -90 AND 90 THEN 'latitude out of range'
+         WHEN lp[2] <> '' AND (NOT regexp_full_match(lp[2], '[0-9]+') OR TRY_CAST(lp[2] AS INT) IS NULL) THEN 'latitude non-numeric'
          WHEN len(op) > 2 THEN 'longitude malformed'
-         WHEN NOT regexp_full_match(op[1], '[+-]?[0-9]+') OR TRY_CAST(op[1] AS INT) IS NULL THEN 'longitude non-numeric'
-         WHEN TRY_CAST(op[1] AS INT) NOT BETWEEN -90 AND 90 THEN 'longitude out of range'
-         WHEN len(op) = 2 AND (NOT regexp_full_match(op[2], '[0-9]+') OR TRY_CAST(op[2] AS INT) IS NULL) THEN 'longitude non-numeric'
+         WHEN NOT regexp_full_match(op[1], '[+-]?[0-9]+') THEN 'longitude non-numeric'
+         WHEN TRY_CAST(op[1] AS HUGEINT) NOT BETWEEN -90 AND 90 THEN 'longitude out of range'
+         WHEN op[2] <> '' AND (NOT regexp_full_match(op[2], '[0-9]+') OR TRY_CAST(op[2] AS INT) IS NULL) THEN 'longitude non-numeric'
          WHEN d IS NULL OR d < DATE '1970-01-01' THEN 'date invalid'
     END AS reason
   FROM c

@@ -1,10 +1,10 @@
 """The cell-put, web-log and feed jobs run as Structured Streaming queries.
 
 Every stream uses the same restart-safe shape: ``foreachBatch`` writes the
-micro-batch's output into its own ``batch=<id>`` folder with dynamic
-partition overwrite, so a batch replayed after a failure overwrites exactly
-what it wrote before, and the query's checkpoint (in the shared checkpoint
-folder) records progress. Results are read from the stored batches and
+micro-batch's output into its own ``batch=<id>`` folder, so a batch replayed
+after a failure overwrites exactly what it wrote before, and the query's
+checkpoint records progress. It lies beside the stored batches, in a place that
+does not depend on the session, so a new session goes on where the last stopped. Results are read from the stored batches and
 merged with the same operators as the batch jobs, deduplicating on the
 record identity (mutation id, line position), so late and replayed records
 are applied once and arrival order does not change the result.
@@ -18,23 +18,24 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gritstone.operators import cells, ingest
 from gritstone.plans import cells as cell_jobs
-from gritstone.session import checkpoint_root, input_tag, output_path
+from gritstone.session import input_tag, output_path
 from gritstone.sources.tables import load, table_path
 
 
 def source_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream over a Parquet table, with the schema taken from the table."""
-    static = spark.read.parquet(path)
-    reader = spark.readStream.schema(static.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = static.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         # A table stored as one file: stream its folder, admitting only that file name.
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
@@ -43,11 +44,7 @@ def source_stream(spark: SparkSession, path: str, max_files: int | None = None)
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch under ``batch=<id>``, replacing an earlier attempt of it."""
-    (
-        df.withColumn("batch", F.lit(int(batch_id)))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch").parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -64,40 +61,42 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 def _locations(spark: SparkSession, name: str, source: str):
-    tag = f"{name}-{input_tag(source)}"
-    return checkpoint_root(spark) + f"/streams/{tag}", output_path(spark, "streams", tag)
+    """Where a stream keeps its progress and its results, the same in every session."""
+    root = output_path(spark, "streams", f"{name}-{input_tag(source)}")
+    return f"{root}/progress", f"{root}/results"
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(path)
-    except Exception as err:  # nothing stored yet: an empty result of the right shape
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":  # no batch yet
             return spark.createDataFrame([], schema)
         raise
 
 
 def stream_mutation_cells(spark: SparkSession, source: str, store: str, checkpoint: str, as_of) -> DataFrame:
-    """Check each micro-batch of puts against the date constraint, keep every put with
-    its decision, and send rejected mutations with their codes to a side output.
+    """Check each micro-batch of puts against the date constraint, store every version of the accepted cells, and
+    send rejected mutations with their codes to a side output.
 
-    A mutation id seen in several batches is resolved on read exactly as in the
-    batch job (first arrival wins), so replays and late copies apply once.
-    Returns the current accepted cells.
+    A mutation id seen in several batches is resolved on read exactly as in the batch job (first arrival wins), so
+    replays and late copies apply once; a copy without any value does not count. Returns the current accepted cells.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = cells.check_date_constraint(batch, as_of).persist()
-        write_batch(checked.select(*cells.MUTATION_COLUMNS, "accepted"), f"{store}/mutations", batch_id)
-        write_batch(checked.filter(~F.col("accepted")).select("mutation_id", "row_id", "codes"),
+        checked = cells.check_date_constraint(batch, as_of).withColumn("arrival", cells.arrival()).persist()
+        accepted = checked.filter("accepted")
+        versions = cells.versions_of(accepted).join(accepted.select("mutation_id", "arrival"), "mutation_id")
+        write_batch(versions, f"{store}/cells", batch_id)
+        write_batch(checked.filter(~F.col("accepted")).select("mutation_id", "row_id", "codes", "arrival"),
                     f"{store}/rejected", batch_id)
         checked.unpersist()
 
     run_available(source_stream(spark, source), handle, checkpoint)
-    stored = spark.read.parquet(f"{store}/mutations")
-    decided = cells.distinct_mutations(stored.withColumn("updates", F.struct("updates", "accepted")))
-    accepted = decided.filter(F.col("updates.accepted")).withColumn("updates", F.col("updates.updates"))
-    return cells.current_cells(cells.versions_of(accepted))
+    versions, rejected = spark.read.parquet(f"{store}/cells"), spark.read.parquet(f"{store}/rejected")
+    seen = versions.select("mutation_id", "arrival").unionByName(rejected.select("mutation_id", "arrival"))
+    first = seen.groupBy("mutation_id").agg(F.min("arrival").alias("arrival"))
+    return cells.current_cells(cells.dedupe_versions(versions.join(first, ["mutation_id", "arrival"])))
 
 
 def stream_mutations(spark: SparkSession, data_dir: str, as_of=dt.date(2013, 6, 30)) -> DataFrame:
@@ -118,7 +117,7 @@ def stream_country_counts(spark: SparkSession, source: str, lookup: DataFrame, s
         write_batch(counts, store, batch_id)
 
     run_available(source_stream(spark, source), handle, checkpoint)
-    parts = _read_parts(spark, store, "country string, requests long, batch long")
+    parts = _read_parts(spark, store, "country string, requests long")
     return parts.groupBy("country").agg(F.sum("requests").cast("long").alias("requests"))
 
 

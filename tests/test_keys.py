@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from gritstone.functions.keys import key_parts, reverse_time, with_key_columns, zorder
+from gritstone.functions.keys import key_parts, reverse_time, with_key_columns
 from gritstone.functions.parsing import dmy_to_date
 
 
@@ -28,9 +28,6 @@ def test_zorder_values(spark):
     keys = _keys(spark, [(a, b, "2012-03-13") for a, b in cases])
     for (lat, lon), want in cases.items():
         assert keys[(lat, lon, "2012-03-13")].zorder == want, (lat, lon)
-    df = spark.createDataFrame([(a, b) for a, b in cases], "lat string, lon string")
-    got = {(r.lat, r.lon): r.z for r in df.select("lat", "lon", zorder(F.col("lat"), F.col("lon")).alias("z")).collect()}
-    assert got == cases
 
 
 def test_reverse_time_and_row_key(spark):
@@ -56,6 +53,11 @@ def test_reject_reasons_in_order(spark):
         ("1", "2", "2009-02-30"): "date invalid",
         ("1", "2", "1969-12-31"): "date invalid",
         ("1", "2.99999999999", "2012-01-01"): "longitude non-numeric",
+        ("98.abc", "1", "2012-01-01"): "latitude out of range",
+        ("99999999999.5", "1", "2012-01-01"): "latitude out of range",
+        ("33..", "1", "2012-01-01"): "latitude malformed",
+        ("33\n", "1", "2012-01-01"): "latitude non-numeric",
+        ("33.", "2", "2012-01-01"): None,
         ("1", "2", "2012-01-01"): None,
     }
     keys = _keys(spark, list(cases))

@@ -89,9 +89,8 @@ def test_row_script_drops_headers(spark, sf_dir):
 
 def test_scalar_function_in_sql(spark, sf_dir):
     out = custom.scalar_udf_apply(spark, sf_dir)
-    native = spark.read.parquet(f"{sf_dir}/incident_reports.parquet").select(
-        F.initcap(F.trim("loc")).alias("p")
-    )
-    assert out.count() == native.count()
-    sample = out.filter(F.col("loc") == " kara town ").select("place").collect()
-    assert all(r.place == "Kara Town" for r in sample)
+    assert out.count() == spark.read.parquet(f"{sf_dir}/incident_reports.parquet").count()
+    rows = out.select("loc", "place").distinct().collect()
+    assert len(rows) > 10
+    for r in rows:
+        assert r.place == (r.loc and " ".join(w.capitalize() for w in r.loc.strip().split(" "))), r
