@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gritstone.functions.labels import auth_set, is_visible, label_tokens
@@ -25,6 +25,7 @@ from gritstone.functions.parsing import strict_iso_date
 
 CELL_KEY = ["row_id", "family", "qualifier", "visibility"]
 CELL_COLUMNS = [*CELL_KEY, "ts", "value"]
+EVENT_QUALIFIERS = ["loc", "dtg", "type", "atr", "src", "fat", "trt_lvl"]
 VERSION_COLUMNS = ["mutation_id", "pos", *CELL_COLUMNS]
 
 FUTURE_DATE = 1
@@ -209,3 +210,36 @@ def regex_rows(cells: DataFrame, pattern: str) -> DataFrame:
     rows = cells.filter(F.col("value").rlike(anchored)).select("row_id").distinct()
     total = rows.count()
     return rows.select("row_id", F.lit(total).cast("long").alias("total_rows"))
+
+
+def value_history(versions: DataFrame, slice_ms: int = 86_400_000) -> DataFrame:
+    """Per cell and distinct ``ts`` the value that held from then on, and until when (NULL: still current).
+
+    Of versions with one ``ts`` the greatest mutation id, position and value holds. The next ``ts`` is looked up within
+    slices of time, then over a cell's slices, so that a cell with very many versions is spread over tasks.
+    """
+    held = versions.groupBy(*CELL_KEY, "ts").agg(F.max(F.struct("mutation_id", "pos", "value"))["value"].alias("value"))
+    held = held.withColumn("slice", F.floor(F.col("ts") / slice_ms))
+    slices = held.groupBy(*CELL_KEY, "slice").agg(F.min("ts").alias("first")).select(
+        *CELL_KEY, "slice", F.lead("first").over(Window.partitionBy(*CELL_KEY).orderBy("slice")).alias("after")
+    )
+    following = F.lead("ts").over(Window.partitionBy(*CELL_KEY, "slice").orderBy("ts"))
+    return held.withColumn("following", following).join(slices, [*CELL_KEY, "slice"]).select(
+        *CELL_KEY, F.col("ts").alias("valid_from"), F.coalesce("following", "after").alias("valid_to"), "value"
+    )
+
+
+def event_records(versions: DataFrame, family: str = "cf") -> DataFrame:
+    """One typed record per row id from its current public event cells; what cannot be read as its type is NULL.
+
+    A single partial aggregate: each task sends at most one version per row and column.
+    """
+    version = F.struct("ts", "mutation_id", "pos", "value")
+    rows = (
+        public_only(versions).where((F.col("family") == family) & F.col("qualifier").isin(EVENT_QUALIFIERS)).groupBy("row_id")
+        .agg(F.max("ts").alias("updated_ts"), *[F.max(F.when(F.col("qualifier") == q, version))["value"].alias(q) for q in EVENT_QUALIFIERS])
+    )
+    return rows.withColumns({
+        "dtg": strict_iso_date(F.col("dtg")),
+        "fat": F.when(F.col("fat").rlike(r"^-?[0-9]+\z"), F.col("fat").try_cast("long")),
+    }).select("row_id", *EVENT_QUALIFIERS, "updated_ts")

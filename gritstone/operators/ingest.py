@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gritstone.functions.keys import FEED_FIELDS, split_feed_line, with_key_columns
+from gritstone.functions.parsing import strict_iso_date
 
 DEFAULT_INGEST_TS = 1356998400000
 CELL_FAMILY = "cf"
@@ -193,3 +194,24 @@ def write_rejects(classified: DataFrame, path: str) -> None:
         .otherwise(F.coalesce("reason", F.lit("key invalid"))).alias("reason"),
     )
     bad.write.mode("overwrite").partitionBy("status").parquet(path)
+
+
+def scan_area(cells: DataFrame, latitude: tuple[int, int], longitude: tuple[int, int], dates: tuple[str, str]) -> DataFrame:
+    """Events of an ingested cell table in a box of whole degrees and a range of dates, all ends included.
+
+    Interleaved digits keep the order of both coordinates, so every key in the box lies between those of its corners.
+    That range reaches the Parquet scan, whose files are sorted by key; then the coordinates themselves decide.
+    """
+    low, high = (
+        "".join(a + b for a, b in zip(f"{lat + 90:03d}", f"{lon + 90:03d}", strict=True))
+        for lat, lon in zip(latitude, longitude, strict=True)
+    )
+    near = cells.where((F.col("row_id") >= low) & (F.col("row_id") < high + "~"))
+    events = near.groupBy("row_id").agg(*[F.max(F.when(F.col("qualifier") == name, F.col("value"))).alias(name) for name in FEED_FIELDS])
+    return events.select(
+        "row_id", F.col("lat").try_cast("double").alias("latitude"), F.col("lon").try_cast("double").alias("longitude"),
+        strict_iso_date(F.col("dtg")).alias("dtg"), "loc", "type", "atr", "src",
+        F.when(F.col("fat").rlike(r"^[0-9]+\z"), F.col("fat").try_cast("long")).alias("fat"),
+    ).where(F.col("latitude").between(*latitude) & F.col("longitude").between(*longitude)).where(
+        F.col("dtg").between(*[F.lit(day).cast("date") for day in dates])
+    )

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gritstone.functions.text import ngrams, tokens
 from gritstone.operators.joins import join_lookup
+from gritstone.session import cut_lineage
 
 LINE_ID = ("file", "offset")
 
@@ -70,3 +71,34 @@ def keyword_counts(lines: DataFrame, keywords: DataFrame, line_col: str = "line"
         F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"),
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
     )
+
+
+def pair_scores(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Log-likelihood ratio of every pair of neighbouring non-empty tokens: how far its frequency is from chance.
+
+    Pairs are counted once and stored; the counts of first and second tokens are sums over distinct pairs, so a
+    frequent word is never gathered with all its occurrences.
+    """
+    found = tokens(F.col(line_col))
+    after = F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0)))
+    pairs = lines.where(F.col(line_col).isNotNull()).select(
+        F.inline(F.arrays_zip(found.alias("first_token"), after.alias("second_token")))
+    ).toDF("first_token", "second_token")
+    counts = cut_lineage(
+        pairs.where("first_token <> '' and second_token <> ''").groupBy("first_token", "second_token").agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    total = F.lit(float(counts.agg(F.sum("occurrences")).first()[0] or 0))
+    k, a, b = (F.col(c).cast("double") for c in ("occurrences", "of_first", "of_second"))
+
+    def part(seen: Column, chance: Column) -> Column:
+        return F.when(seen > 0, seen * F.ln(seen / chance)).otherwise(0.0)
+
+    ratio = 2 * (
+        part(k, a * b / total) + part(a - k, a * (total - b) / total) + part(b - k, (total - a) * b / total)
+        + part(total - a - b + k, (total - a) * (total - b) / total)
+    )
+    return (
+        counts.join(counts.groupBy("first_token").agg(F.sum("occurrences").alias("of_first")), "first_token")
+        .join(counts.groupBy("second_token").agg(F.sum("occurrences").alias("of_second")), "second_token")
+        .select("first_token", "second_token", "occurrences", (a * b / total).alias("expected"), F.greatest(ratio, F.lit(0.0)).alias("score"))
+    )

@@ -8,6 +8,7 @@ current version per cell key or sum over versions. See
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gritstone.operators import cells
 from gritstone.session import input_tag, output_path
-from gritstone.sources.tables import load
+from gritstone.sources.tables import create_table, drop_table, load
 
 MUTATIONS = "cell_mutations"
 USERS = "user_auths"
@@ -134,6 +135,35 @@ def user_visible_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cell_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value a cell has held, with the time span in which it was current."""
+    return cells.value_history(cells.versions_of(load(spark, data_dir, MUTATIONS)))
+
+
+def cell_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed event record per row, from its current public cells."""
+    return cells.event_records(cells.versions_of(load(spark, data_dir, MUTATIONS)))
+
+
+def cell_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop, create, fill, create and drop a cell table of its own; one row per step with what the table then holds."""
+    name = f"cells_{uuid.uuid4().hex}"
+    current = cells.current_cells(cells.versions_of(load(spark, data_dir, MUTATIONS)))
+    steps = [
+        lambda: drop_table(spark, name),
+        lambda: create_table(spark, name, current.schema),
+        lambda: current.write.insertInto(name, overwrite=True),
+        lambda: create_table(spark, name, current.schema),
+        lambda: drop_table(spark, name),
+    ]
+    states = []
+    for number, step in enumerate(steps, 1):
+        step()
+        exists = spark.catalog.tableExists(name)
+        states.append((number, exists, spark.table(name).count() if exists else None))
+    return spark.createDataFrame(states, "step int, table_exists boolean, cells long")
+
+
 # ---- reference SQL (DuckDB dialect) over the raw tables as views -----------
 
 VERSIONS_SQL = """
@@ -214,3 +244,32 @@ v AS (SELECT mutation_id, pos, row_id, u.family AS family, u.qualifier AS qualif
 SELECT row_id, family, qualifier, visibility, ts, value FROM v
 QUALIFY row_number() OVER (PARTITION BY row_id, family, qualifier, visibility ORDER BY ts DESC, mutation_id DESC, pos DESC) = 1
 """
+
+VERSIONS_SQL = """
+SELECT row_id, u.family AS family, u.qualifier AS qualifier, coalesce(u.visibility, '') AS visibility, ts, u.value AS value, mutation_id, i AS pos
+FROM (SELECT *, updates[i] AS u FROM cell_mutations, LATERAL (SELECT unnest(range(1, len(updates) + 1)) AS i))
+WHERE u.family IS NOT NULL AND u.qualifier IS NOT NULL AND u.value IS NOT NULL
+"""
+
+CELL_VALUE_HISTORY_SQL = f"""
+WITH v AS ({VERSIONS_SQL}), h AS (
+  SELECT * FROM v QUALIFY row_number() OVER (
+    PARTITION BY row_id, family, qualifier, visibility, ts ORDER BY mutation_id DESC, pos DESC, value DESC) = 1
+)
+SELECT row_id, family, qualifier, visibility, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY row_id, family, qualifier, visibility ORDER BY ts) AS valid_to, value
+FROM h
+"""
+
+CELL_EVENT_RECORDS_SQL = f"""
+WITH v AS ({VERSIONS_SQL}), c AS (
+  SELECT * FROM v WHERE visibility = '' AND family = 'cf' AND qualifier IN ('loc', 'dtg', 'type', 'atr', 'src', 'fat', 'trt_lvl')
+  QUALIFY row_number() OVER (PARTITION BY row_id, qualifier ORDER BY ts DESC, mutation_id DESC, pos DESC, value DESC) = 1
+), r AS (
+  SELECT row_id, max(ts) AS updated_ts, {", ".join(f"max(value) FILTER (qualifier = '{q}') AS {q}" for q in cells.EVENT_QUALIFIERS)}
+  FROM c GROUP BY row_id
+)
+SELECT row_id, loc, CASE WHEN regexp_full_match(dtg, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(dtg AS DATE) END AS dtg, type, atr, src,
+       CASE WHEN regexp_full_match(fat, '-?[0-9]+') THEN TRY_CAST(fat AS BIGINT) END AS fat, trt_lvl, updated_ts
+FROM r
+"""

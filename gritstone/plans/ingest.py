@@ -157,6 +157,12 @@ def ingested_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def area_event_scan(spark: SparkSession, data_dir: str, latitude: tuple[int, int] = (6, 8), longitude: tuple[int, int] = (5, 7),
+                    dates: tuple[str, str] = ("2005-01-01", "2009-12-31")) -> DataFrame:
+    """Ingested events in a box of whole degrees and a range of dates, all ends included."""
+    return ingest.scan_area(bulk_ingest_events(spark, data_dir), latitude, longitude, dates)
+
+
 # ---- reference SQL (DuckDB dialect) over the raw tables as views -----------
 
 # Accepted feed lines with their fields and validity (DuckDB), shared by the key queries.
@@ -246,3 +252,14 @@ WITH s AS (SELECT regexp_replace(line, '\t+$', '') AS t FROM ingest_lines),
 f AS (SELECT string_split(t, chr(9)) AS p FROM s WHERE t <> '')
 SELECT p[1] AS value, count(*) AS n FROM f GROUP BY p[1]
 """
+
+AREA_EVENT_SCAN_SQL = f"""
+WITH k AS ({DEDUPE_ROW_KEYS_SQL}), f AS (SELECT row_id, string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS f FROM k),
+t AS (
+  SELECT row_id, TRY_CAST(f[5] AS DOUBLE) AS latitude, TRY_CAST(f[6] AS DOUBLE) AS longitude, TRY_CAST(f[2] AS DATE) AS dtg,
+         {", ".join(f"CASE WHEN upper(f[{i}]) <> 'NULL' THEN f[{i}] END AS {c}" for i, c in ((1, "loc"), (3, "type"), (4, "atr"), (7, "src")))},
+         CASE WHEN regexp_full_match(f[8], '[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS fat
+  FROM f
+)
+SELECT * FROM t WHERE latitude BETWEEN 6 AND 8 AND longitude BETWEEN 5 AND 7 AND dtg BETWEEN '2005-01-01' AND '2009-12-31'
+"""

@@ -36,6 +36,11 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.keyword_counts(load(spark, data_dir, LINES), load(spark, data_dir, KEYWORDS))
 
 
+def phrase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of neighbouring words with the log-likelihood ratio of its frequency against chance."""
+    return text.pair_scores(load(spark, data_dir, LINES))
+
+
 # ---- reference SQL (DuckDB dialect) over the raw tables as views -----------
 
 # Tokens: trailing spaces removed, split on single spaces, blank lines give none.
@@ -71,3 +76,16 @@ SELECT k.token AS keyword, count(m.token) AS occurrences,
        count(DISTINCT CASE WHEN m.token IS NOT NULL THEN m.file || chr(0) || CAST(m."offset" AS VARCHAR) END) AS lines
 FROM k LEFT JOIN m ON m.token = k.token GROUP BY k.token
 """
+
+PHRASE_SCORES_SQL = r"""
+WITH t AS (SELECT string_split(regexp_replace(line, ' +$', ''), ' ') AS t FROM text_lines),
+p AS (SELECT t[i] AS a, t[i + 1] AS b FROM t, LATERAL (SELECT unnest(range(1, len(t))) AS i) WHERE t[i] <> '' AND t[i + 1] <> ''),
+k AS (SELECT a, b, count(*)::DOUBLE AS k FROM p GROUP BY a, b),
+c AS (SELECT *, sum(k) OVER (PARTITION BY a) AS fa, sum(k) OVER (PARTITION BY b) AS fb, sum(k) OVER () AS n FROM k)
+SELECT a AS first_token, b AS second_token, k::BIGINT AS occurrences, fa * fb / n AS expected,
+  greatest(0, 2 * (k * ln(k * n / (fa * fb))
+    + CASE WHEN fa > k THEN (fa - k) * ln((fa - k) * n / (fa * (n - fb))) ELSE 0 END
+    + CASE WHEN fb > k THEN (fb - k) * ln((fb - k) * n / ((n - fa) * fb)) ELSE 0 END
+    + CASE WHEN n - fa - fb + k > 0 THEN (n - fa - fb + k) * ln((n - fa - fb + k) * n / ((n - fa) * (n - fb))) ELSE 0 END)) AS score
+FROM c
+"""

@@ -11,9 +11,10 @@ small, and otherwise shuffles with adaptive skew-join splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gritstone.functions.parsing import strict_iso_date
 from gritstone.operators.joins import join_lookup
 from gritstone.session import output_path
 from gritstone.sources.tables import create_table_as, load, register_external, table_path, write_by_key, write_delimited
@@ -104,6 +105,46 @@ def approx_distinct_ips_by_country(spark: SparkSession, data_dir: str, rsd: floa
     return joined.groupBy("country").agg(F.approx_count_distinct("ip", rsd).cast("double").alias("distinct_ips"))
 
 
+def sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each client: requests with at most ``gap_seconds`` between one and the next.
+
+    Requests without a client or a real date and time are left out. A client's requests are first reduced to the
+    distinct seconds at which they came, so that one with very many requests is still a short list to put in order.
+    """
+    clock = F.col("request_time")
+    seconds = F.unix_date(strict_iso_date(F.col("request_date"))).cast("long") * 86400 + (
+        F.substring(clock, 1, 2).try_cast("int") * 3600 + F.substring(clock, 4, 2).try_cast("int") * 60 + F.substring(clock, 7, 2).try_cast("int")
+    )
+    requests = (
+        log.where(F.trim("ip") != "").where(clock.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"))
+        .select("ip", "url", seconds.alias("t"), F.concat_ws(" ", "request_date", "request_time").alias("stamp"))
+        .where("t is not null")
+        .groupBy("ip", "t", "stamp", "url").agg(F.count(F.lit(1)).alias("n"))
+    )
+    client = Window.partitionBy("ip").orderBy("t")
+    quiet = F.col("t") - F.lag("t").over(client)
+    times = (
+        requests.select("ip", "t").distinct()
+        .withColumn("opens", F.when(quiet.isNull() | (quiet > gap_seconds), F.col("t")))
+        .select("ip", "t", F.last("opens", ignorenulls=True).over(client).alias("session"))
+    )
+    place = F.struct("t", "url")
+    return (
+        requests.join(times, ["ip", "t"]).groupBy("ip", "session")
+        .agg(
+            F.min("stamp").alias("session_start"), F.max("stamp").alias("session_end"), (F.max("t") - F.min("t")).alias("seconds"),
+            F.sum("n").alias("requests"), F.count_distinct("url").alias("urls"),
+            F.min(place)["url"].alias("entry_url"), F.max(place)["url"].alias("exit_url"),
+        )
+        .drop("session")
+    )
+
+
+def weblog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's visits, ended by more than 30 quiet minutes."""
+    return sessions(load(spark, data_dir, WEBLOG))
+
+
 # ---- reference SQL (DuckDB dialect) over the raw tables as views -----------
 
 WEBLOG_LOAD_SQL = "SELECT md5, url, request_date, request_time, ip FROM weblog_entries"
@@ -143,3 +184,19 @@ GROUP BY p.country
 STREAM_COUNTRY_COUNTS_SQL = """
 SELECT c.country, count(*) AS requests FROM weblog_entries w JOIN ip_countries c ON w.ip = c.ip GROUP BY c.country
 """
+
+WEBLOG_SESSIONS_SQL = r"""
+WITH r AS (
+  SELECT ip, url, request_date || ' ' || request_time AS stamp,
+         epoch(try_strptime(request_date || ' ' || request_time, '%Y-%m-%d %H:%M:%S'))::BIGINT AS t
+  FROM weblog_entries
+  WHERE trim(ip) <> '' AND regexp_full_match(request_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND regexp_full_match(request_time, '[0-9]{2}:[0-9]{2}:[0-5][0-9]')
+), o AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS opens
+  FROM r WHERE t IS NOT NULL
+), s AS (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM o)
+SELECT ip, min(stamp) AS session_start, max(stamp) AS session_end, max(t) - min(t) AS seconds, count(*) AS requests,
+       count(DISTINCT url) AS urls, first(url ORDER BY t, url) AS entry_url, last(url ORDER BY t, url) AS exit_url
+FROM s GROUP BY ip, session
+"""

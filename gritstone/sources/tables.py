@@ -71,6 +71,17 @@ def overwrite_table(df: DataFrame, name: str, schema: StructType) -> DataFrame:
     return create_table_as(df.select(*cols), name)
 
 
+def create_table(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Create an empty managed table; an existing one keeps its content."""
+    columns = ", ".join(f"{table_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name(name)} ({columns}) USING parquet")
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a table if there is one."""
+    spark.sql(f"DROP TABLE IF EXISTS {table_name(name)}")
+
+
 def delimited_text(df: DataFrame, sep: str = "\t", null_text: str = NULL_TEXT) -> Column:
     """One text line per row: every column as text, NULL written as ``null_text``."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns]

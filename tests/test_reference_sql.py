@@ -63,6 +63,11 @@ CASES = {
     "stream_mutations": (streaming.stream_mutations, cells.STREAM_MUTATIONS_SQL),
     "stream_fatality_totals": (streaming.stream_fatality_totals, cells.FATALITY_VERSION_TOTALS_SQL),
     "stream_weblog_country_counts": (streaming.stream_weblog_country_counts, weblogs.STREAM_COUNTRY_COUNTS_SQL),
+    "weblog_sessions": (weblogs.weblog_sessions, weblogs.WEBLOG_SESSIONS_SQL),
+    "phrase_scores": (text.phrase_scores, text.PHRASE_SCORES_SQL),
+    "cell_value_history": (cells.cell_value_history, cells.CELL_VALUE_HISTORY_SQL),
+    "cell_event_records": (cells.cell_event_records, cells.CELL_EVENT_RECORDS_SQL),
+    "area_event_scan": (ingest.area_event_scan, ingest.AREA_EVENT_SCAN_SQL),
     "org_graph_edges": (graph.org_graph_edges, graph.ORG_GRAPH_EDGES_SQL),
     "org_vertices": (graph.org_vertices, graph.ORG_VERTICES_SQL),
     "reachable_counts": (graph.reachable_counts, graph.REACHABLE_COUNTS_SQL),
