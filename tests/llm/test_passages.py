@@ -32,6 +32,30 @@ def test_repeats_are_found_and_cut(spark):
     assert all(left[i].text == texts[i] for i in (1, 4, 7, 8, 9, 10, 11))
 
 
+def test_passages_inside_and_across_lines(spark):
+    """A made-up passage inside longer lines and wrapped over short ones, in texts that are otherwise different."""
+    rng = random.Random(2)
+
+    def fresh(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    shared, own = fresh(60), {i: (fresh(40), fresh(40)) for i in range(1, 5)}
+    wrapped = "\n".join(" ".join(shared[i : i + 9]) for i in range(0, 60, 9))
+    texts = {i: " ".join([*a, *shared, *b]) for i, (a, b) in own.items()}
+    texts[3] = "\n".join([" ".join(own[3][0]), wrapped, " ".join(own[3][1])])
+    # Another text under the same doc_id keeps its own words.
+    rows = [(i, t, len(t), None) for i, t in texts.items()] + [(2, " ".join(fresh(150)), 1, None), (5, "x " * 500, 1000, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = [r for r in repeated_passages(docs).collect() if r.doc_id < 5]
+    assert {(r.doc_id, r.first_doc_id, r.removed) for r in found} == {(1, 1, False), (2, 1, True), (3, 1, True), (4, 1, True)}
+    assert all(40 <= r.start and r.start + r.words <= 100 and r.words >= 40 and r.start == r.first_start for r in found)
+    left = {(r.doc_id, r.text) for r in without_repeated_passages(docs).collect()}
+    assert (1, texts[1]) in left and (2, rows[4][1]) in left
+    for i in (2, 3, 4):
+        text = next(t.split() for d, t in left if d == i and t != rows[4][1])
+        assert text[:40] == own[i][0] and text[-40:] == own[i][1] and len(text) <= 100
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).count() == without_repeated_passages(docs).count() == 0
