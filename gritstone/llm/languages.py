@@ -103,21 +103,23 @@ def phrases(data: np.ndarray, offsets: np.ndarray, reference: bytes) -> np.ndarr
 def learn_languages(labelled: DataFrame, documents: int = 160, excerpt: int = 300) -> dict[str, bytes]:
     """A reference text for each language: excerpts from about ``documents`` of its texts, chosen by a hash.
 
-    ``labelled``: text, lang; rows with a null are ignored. The sample is bounded for each language.
+    ``labelled``: text, lang; rows with a null are ignored. The sample is bounded for each language, and copies of a text
+    count once. Every language gives one excerpt at least.
     """
     known = labelled.where("lang is not null and text is not null").select("text", "lang")
-    shares = {r["lang"]: min(1.0, 1.3 * documents / r["count"]) for r in known.groupBy("lang").count().collect()}
-    if not shares:
-        return {}
-    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"), F.min(draw).alias("least")).collect()
+    if not sizes:
+        return {}
+    limits = {r["lang"]: max(r["least"] + 1, int(min(1.0, 1.3 * documents / max(1, r["texts"])) * (1 << 30))) for r in sizes}
+    limit = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.col("lang"))
     begin = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - excerpt, F.lit(1))) + 1
     rows = (
-        known.where(draw < share * (1 << 30))
+        known.where(draw < limit)
         .select("lang", draw.alias("draw"), F.lower(F.substring("text", begin.cast("int"), F.lit(excerpt))).alias("part")).distinct().collect()
     )
     out = {}
-    for lang in sorted(shares):
+    for lang in sorted(limits):
         chosen = sorted((r["draw"], r["part"]) for r in rows if r["lang"] == lang)[:documents]
         data = np.frombuffer(" ".join(part for _, part in chosen).encode(), np.uint8)
         if len(data):

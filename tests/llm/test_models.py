@@ -72,6 +72,14 @@ def test_languages(spark):
     assert predicted_languages(docs, learn_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_of_many_copies(spark):
+    rng = random.Random(7)
+    texts = [sentence(rng, ["ka", "to", "mi"], 60) for _ in range(3)]
+    rows = [(i, texts[i % 3], "xx", None) for i in range(30000)]
+    references = learn_languages(spark.createDataFrame(rows, DOCS), documents=3)
+    assert len(references["xx"]) > 600
+
+
 def test_quality(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, ["an", "the", "or"], 60) if i % 5 else "BUY!! " * rng.randint(3, 60), None, None) for i in range(400)]
