@@ -21,7 +21,7 @@ from gritstone.sources.tables import load
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: null, or without a letter."""
+    """Drop documents whose text is null, without a letter, or in none of the languages that the table names."""
     return identified(docs, learn_languages(docs))
 
 

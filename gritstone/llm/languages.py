@@ -15,7 +15,11 @@ from gritstone.llm.words import slices
 
 #: Code for a text without letters.
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 WINDOW = 512
+#: Bits a byte above which a text is in none of the languages, and bits that any text may cost besides. Texts in a
+#: learned language take 1.8 to 3.7, those in another one mostly 4.2 to 8.
+FOREIGN_BITS, SPARE_BITS = 4.2, 64
 
 _LETTER = np.arange(256, dtype=np.uint8)
 _LETTER[:97] = _LETTER[123:128] = 32
@@ -127,12 +131,13 @@ def learn_languages(labelled: DataFrame, documents: int = 160, excerpt: int = 30
     return out
 
 
-def predicted_languages(docs: DataFrame, references: Mapping[str, bytes]) -> DataFrame:
+def predicted_languages(docs: DataFrame, references: Mapping[str, bytes], reject: bool = False) -> DataFrame:
     """``docs`` with lang_pred and score, replaced if they exist.
 
     A text costs the number of its phrases times the bits that name a place in the reference; the cheapest language
     wins, ties going to the first name. The score is its share when each language weighs 2 to the minus its bits for a
     thousand bytes at most. A null text or one without a letter is ``und`` with score 0, as is all without references.
+    With ``reject`` so is a text that even the cheapest language parses hardly better than unrelated text.
     """
     docs = docs.drop("lang_pred", "score")
     names = sorted(references)
@@ -146,16 +151,21 @@ def predicted_languages(docs: DataFrame, references: Mapping[str, bytes]) -> Dat
             for k, name in enumerate(names):
                 bits[first : first + len(offsets) - 1, k] = phrases(data, offsets, references[name]) * np.log2(len(references[name]) + 1)
         best = bits.argmin(axis=1)
+        named = has_letter.to_numpy(bool)
+        if reject:
+            named = named & (bits.min(axis=1) <= FOREIGN_BITS * sizes + SPARE_BITS)
         excess = (bits - bits.min(axis=1, keepdims=True)) * np.minimum(1, 1000 / np.maximum(sizes, 1))[:, None]
-        return pd.DataFrame({"lang_pred": np.where(has_letter, np.array(names)[best], UNDETERMINED), "score": np.where(has_letter, 1 / np.exp2(-excess).sum(axis=1), 0.0)})
+        return pd.DataFrame({"lang_pred": np.where(named, np.array(names)[best], UNDETERMINED), "score": np.where(named, 1 / np.exp2(-excess).sum(axis=1), 0.0)})
 
     if not names:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     predict = F.pandas_udf(run, "lang_pred string, score double")
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    has_letter = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
     return docs.withColumn("found_", predict(F.lower("text"), has_letter)).select(*docs.columns, "found_.*")
 
 
 def identified(docs: DataFrame, references: Mapping[str, bytes]) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language at all."""
-    return predicted_languages(docs, references).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """The rows of ``docs`` whose text is in one of the languages; without references, those whose text has a letter."""
+    if not references:
+        return docs.where(F.col("text").rlike(LETTER))
+    return predicted_languages(docs, references, reject=True).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

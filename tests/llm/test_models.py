@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 from gritstone.llm.fingerprints import changed, fingerprinted, likeness
-from gritstone.llm.languages import learn_languages, predicted_languages
+from gritstone.llm.languages import identified, learn_languages, predicted_languages
 from gritstone.llm.neighbours import nearest
 from gritstone.llm.packing import packed, plan
 from gritstone.llm.quality import learn_ranking, quality_score
@@ -72,6 +72,14 @@ def test_languages(spark):
     assert predicted_languages(docs, learn_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_in_no_learned_language_go(spark):
+    rng = random.Random(5)
+    rows = [(i, sentence(rng, ["ka", "to", "mi"], rng.choice([2, 300])), "xx", None) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (900, sentence(rng, ["str", "ung", "é"], 300), None, None), (901, "12 !?", None, None)], DOCS)
+    assert {r.doc_id for r in identified(docs, learn_languages(docs.where("doc_id < 30"))).collect()} == set(range(60))
+    assert {r.doc_id for r in identified(docs, {}).collect()} == {*range(60), 900}
+
+
 def test_languages_of_many_copies(spark):
     rng = random.Random(7)
     texts = [sentence(rng, ["ka", "to", "mi"], 60) for _ in range(3)]
