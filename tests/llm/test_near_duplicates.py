@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from gritstone.llm.near_duplicates import near_duplicate_groups
+from gritstone.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -64,6 +64,14 @@ def test_links_only_through_a_hub_or_a_chain(spark):
     assert {c for i, (_, c, _) in got.items() if i >= 200} == {200}
 
 
+def test_different_texts_under_one_id_stay(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    # The second text of 7 is a near copy of 3; that must not take the others of 7 along.
+    rows = [(7, one, None), (7, two, None), (7, two, None), (3, three, None), (7, three + " end", None), (8, one, None), (9, "", None)]
+    left = without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted([(7, one), (7, two), (3, three), (9, "")])
+
+
 def test_odd_rows(spark):
     empty = near_duplicate_groups(spark.createDataFrame([], SCHEMA))
     assert empty.columns == ["doc_id", "n_shingles", "component_id", "kept"] and empty.count() == 0
