@@ -55,12 +55,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _read(block: dict, bits: int) -> tuple[np.ndarray, ...]:
+def _read(block: dict) -> tuple[np.ndarray, ...]:
     """(texts' sizes, words' hashes, each token's word, the word before, the pairs sorted, each token's pair, learn)."""
     sizes, names = np.asarray(block["sizes"], np.int64), np.frombuffer(block["names"], np.uint64)
     number = _unpack(block["tokens"], np.uint32)
     before = np.append(np.searchsorted(names, END), number[:-1]).astype(np.uint32)
-    pairs = mix(names[before] * _PLACE[0] + names[number] * _PLACE[1]) >> np.uint64(32 - bits)
+    pairs = mix(names[before] * _PLACE[0] + names[number] * _PLACE[1])
     return sizes, names, number, before, *np.unique(pairs, return_inverse=True), np.repeat(np.asarray(block["learn"], bool), sizes)
 
 
@@ -72,8 +72,8 @@ def text_scores(docs: DataFrame, fallback: float = 0.9) -> DataFrame:
     in the learned texts. After a known word h it is (1 - ``fallback``) c(hw) / c(h) + ``fallback`` b(w).
 
     Returns per row doc_id, learn, n_tokens, n_known (tokens with c > 0), train_tokens (N), base_score (sum of log10 b)
-    and score (log10 of the text's probability). A null text is empty: one end. Repeated rows count each. Pairs are told
-    apart by 32 bits and the part of the key range, so rarely two share a count; single words have 64 bits more or less.
+    and score (log10 of the text's probability). A null text is empty: one end. Repeated rows count each. Words and pairs
+    are told apart by 64 bits.
     """
     spark = docs.sparkSession
     bits = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
@@ -88,14 +88,14 @@ def text_scores(docs: DataFrame, fallback: float = 0.9) -> DataFrame:
         edges = np.arange(2**bits, dtype=np.uint64)
         for batch in batches:
             for block in batch.to_pylist():
-                _, names, number, _, pairs, pair, learn = _read(block, bits)
+                _, names, number, _, pairs, pair, learn = _read(block)
                 counts = [np.bincount(x[learn], minlength=len(of)).astype(np.uint32) for x, of in ((number, names), (pair, pairs))]
-                cuts = [np.append(np.searchsorted(of, edges << np.uint64(shift)), len(of)) for of, shift in ((names, 64 - bits), (pairs, 32))]
+                cuts = [np.append(np.searchsorted(of, edges << np.uint64(64 - bits)), len(of)) for of in (names, pairs)]
                 rows = []
                 for part in range(2**bits):
                     (a, b), (c, d) = (cut[part : part + 2] for cut in cuts)
                     if b > a or d > c:
-                        rows.append((block["block"], part, names[a:b].tobytes(), _pack(counts[0][a:b]), pairs[c:d].astype(np.uint32).tobytes(), _pack(counts[1][c:d])))
+                        rows.append((block["block"], part, names[a:b].tobytes(), _pack(counts[0][a:b]), _pack(np.diff(pairs[c:d], prepend=np.uint64(0))), _pack(counts[1][c:d])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), *[pa.binary()] * 4), strict=True)],
                     ["block", "part", "names", "name_counts", "pairs", "pair_counts"],
@@ -104,8 +104,9 @@ def text_scores(docs: DataFrame, fallback: float = 0.9) -> DataFrame:
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         """Counts over all blocks, in the order in which each block asked."""
         out = {"block": asked["block"], "part": asked["part"]}
-        for key, kind, counts in (("names", np.uint64, "name_counts"), ("pairs", np.uint32, "pair_counts")):
-            keys = [np.frombuffer(k, kind) for k in asked[key]]
+        for key, counts in (("names", "name_counts"), ("pairs", "pair_counts")):
+            # Pairs come as steps from one to the next, which are shorter.
+            keys = [np.frombuffer(k, np.uint64) if key == "names" else np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in asked[key]]
             different, which = np.unique(np.concatenate(keys), return_inverse=True)
             total = np.bincount(which, np.concatenate([_unpack(c, np.uint32) for c in asked[counts]]), len(different)).astype(np.uint64)
             out[counts] = [_pack(x) for x in np.split(total[which], np.cumsum([len(k) for k in keys])[:-1])]
@@ -124,7 +125,7 @@ def text_scores(docs: DataFrame, fallback: float = 0.9) -> DataFrame:
     def run(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         """One pass over the block's texts: an arc where the pair is known, else the failure arc and the start state's."""
         block, found = block.iloc[0].to_dict(), found.sort_values("part")
-        sizes, _, number, before, _, pair, _ = _read(block, bits)
+        sizes, _, number, before, _, pair, _ = _read(block)
         word, both = (np.concatenate([_unpack(x, np.uint64) for x in found[c]]).astype(float) for c in ("name_counts", "pair_counts"))
         base = (word[number] + 0.5) / mass
         state = word[before]

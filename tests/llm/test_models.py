@@ -9,12 +9,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from gritstone.llm.fingerprints import changed, fingerprinted, likeness
 from gritstone.llm.languages import identified, learn_languages, predicted_languages
 from gritstone.llm.neighbours import nearest
 from gritstone.llm.packing import packed, plan
 from gritstone.llm.quality import learn_ranking, quality_score
-from gritstone.llm.scoring import text_scores
+from gritstone.llm.scoring import _PLACE, text_scores
+from gritstone.llm.words import hash_words, mix, text_bytes
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -148,3 +150,17 @@ def test_text_scores(spark):
     got = Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6)) for r in text_scores(docs).collect())
     assert got == want
     assert text_scores(docs.limit(0)).count() == 0
+
+
+def test_pairs_with_like_keys_keep_their_own_counts(spark):
+    names = [f"w{i}" for i in range(2000)]
+    words = hash_words(*text_bytes(pa.array(names)))[0]
+    keys = mix(words[:, None] * _PLACE[0] + words * _PLACE[1]).ravel() >> np.uint64(28)
+    order = np.argsort(keys)
+    same = np.flatnonzero(keys[order][1:] == keys[order][:-1])[0]
+    (a, b), (c, d) = ([names[k] for k in divmod(int(order[i]), 2000)] for i in (same, same + 1))
+    rows = [(1, f"{a} {b}", None, None), (2, c, None, None), (3, d, None, None), (4, f"{c} {d}", None, None)]
+    got = {r.doc_id: r for r in text_scores(spark.createDataFrame(rows, DOCS).withColumn("learn", F.col("doc_id") < 4)).collect()}
+    # Seven tokens of five kinds were learned, never this pair; the end of a text stands before its first word.
+    steps = [0.1 / 3 + 0.9 * 0.15, 0.9 * 0.15, 0.1 + 0.9 * 0.35]
+    assert len({a, b, c, d}) == 4 and math.isclose(got[4].score, sum(map(math.log10, steps)))
