@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gritstone.session import cut_lineage
+
 
 def numbered(rows: DataFrame, group: str, block: Column, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``: each row's number within its ``group`` column (null is a group), from 0, ordered by block, then order.
@@ -26,3 +28,12 @@ def numbered(rows: DataFrame, group: str, block: Column, order: Sequence[Column
         .withColumn(name, F.col("before_") + F.col("within_") - 1)
         .select(*rows.columns, name)
     )
+
+
+def ranked(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: each row's number within its ``group`` column (null is a group), from 0, in the given order.
+
+    The rows are cut into ranges of (group, order) of about equal size, so one group may hold most of them.
+    """
+    ranges = cut_lineage(rows.repartitionByRange(group, *order).withColumn("range_", F.spark_partition_id()))
+    return numbered(ranges, group, F.col("range_"), order, name).drop("range_")

@@ -1,6 +1,6 @@
 """Words and word shingles of whole Arrow text columns as 64-bit hashes, without a Python object per word.
 
-A word is a run of bytes other than space and the control characters 9 to 13; A-Z count as a-z. All functions work on
+A word is a run of bytes other than space and the control characters 9 to 13; A-Z count as a-z unless said. All functions work on
 slices of about a megabyte, so memory is bounded by the longest single text.
 """
 
@@ -18,7 +18,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
 _RANDOM = np.random.default_rng(64)
-_LETTER = (_RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[_FOLD]
+_EXACT = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LETTER = _EXACT[_FOLD]
 _PLACE = _RANDOM.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -64,20 +65,30 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and for each row the index of its first word (one more entry closes the last row)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of every word and the byte after its last; no word crosses rows."""
     n = len(data)
     if not n:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     gap = _SPACE[data]
     opens, closes = np.empty(n, bool), np.empty(n, bool)
     opens[1:], closes[:-1] = gap[:-1], gap[1:]
     opens[offsets[:-1][offsets[:-1] < n]] = True
     closes[offsets[1:][offsets[1:] > 0] - 1] = True
-    starts, ends = np.flatnonzero(opens & ~gap), np.flatnonzero(closes & ~gap) + 1
+    return np.flatnonzero(opens & ~gap), np.flatnonzero(closes & ~gap) + 1
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each row the index of its first word (one more entry closes the last row).
+
+    With ``fold`` A-Z count as a-z."""
+    n = len(data)
+    if not n:
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets)
     power, inverse = _powers_to(n)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LETTER[data] * power[:n], out=sums[1:])
+    np.cumsum((_LETTER if fold else _EXACT)[data] * power[:n], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
 
 
