@@ -12,6 +12,7 @@ shared storage:
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,14 +41,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and drop its lineage.
+    """Store ``df`` as a table in the shared checkpoint folder and read it from there.
 
-    Used by iterative jobs (graph traversal) whose plans would otherwise grow
-    with every round; survives the loss of an executor, unlike a local
-    checkpoint.
+    Used by jobs of several steps, whose plans would otherwise grow with every step; survives the loss of an executor.
+    Unlike a checkpointed frame a stored table hands Spark its true size, so small ones are broadcast, and carries no
+    constraints over, whose number can grow exponentially in a loop of joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/step-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_name(name: str) -> str:
