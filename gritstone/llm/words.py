@@ -105,13 +105,18 @@ def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return lines, row, np.arange(len(row)) - np.searchsorted(row, row)
 
 
-def shingle_sets(words: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each row its distinct shingles of ``size`` words, sorted; fewer words make one shingle, none an empty set."""
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, also of those that cross rows."""
     full = max(0, len(words) - size + 1)
     runs = np.zeros(full, np.uint64)
     for k in range(size):
         runs += words[k : k + full] * _PLACE[k]
-    runs = mix(runs)
+    return mix(runs)
+
+
+def shingle_sets(words: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """For each row its distinct shingles of ``size`` words, sorted; fewer words make one shingle, none an empty set."""
+    runs = shingle_hashes(words, size)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if b - a >= size:
             yield np.unique(runs[a : b - size + 1])
