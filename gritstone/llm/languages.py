@@ -6,7 +6,6 @@ import functools
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,8 +141,7 @@ def predicted_languages(docs: DataFrame, references: Mapping[str, bytes], reject
     docs = docs.drop("lang_pred", "score")
     names = sorted(references)
 
-    def run(lower: pd.Series, has_letter: pd.Series) -> pd.DataFrame:
-        texts = pa.array(lower.where(has_letter, None), pa.large_string())
+    def run(texts: pa.Array) -> pa.Array:
         bits, sizes = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         for first, data, offsets in slices(texts):
             data, offsets = _letters(data, offsets)
@@ -151,17 +149,17 @@ def predicted_languages(docs: DataFrame, references: Mapping[str, bytes], reject
             for k, name in enumerate(names):
                 bits[first : first + len(offsets) - 1, k] = phrases(data, offsets, references[name]) * np.log2(len(references[name]) + 1)
         best = bits.argmin(axis=1)
-        named = has_letter.to_numpy(bool)
+        named = texts.is_valid().to_numpy(zero_copy_only=False)
         if reject:
             named = named & (bits.min(axis=1) <= FOREIGN_BITS * sizes + SPARE_BITS)
         excess = (bits - bits.min(axis=1, keepdims=True)) * np.minimum(1, 1000 / np.maximum(sizes, 1))[:, None]
-        return pd.DataFrame({"lang_pred": np.where(named, np.array(names)[best], UNDETERMINED), "score": np.where(named, 1 / np.exp2(-excess).sum(axis=1), 0.0)})
+        found = np.where(named, np.array(names, object)[best], UNDETERMINED)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.where(named, 1 / np.exp2(-excess).sum(axis=1), 0.0))], names=["lang_pred", "score"])
 
     if not names:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    predict = F.pandas_udf(run, "lang_pred string, score double")
-    has_letter = F.coalesce(F.col("text").rlike(LETTER), F.lit(False))
-    return docs.withColumn("found_", predict(F.lower("text"), has_letter)).select(*docs.columns, "found_.*")
+    predict = F.arrow_udf(run, "lang_pred string, score double")
+    return docs.withColumn("found_", predict(F.when(F.col("text").rlike(LETTER), F.lower("text")))).select(*docs.columns, "found_.*")
 
 
 def identified(docs: DataFrame, references: Mapping[str, bytes]) -> DataFrame:

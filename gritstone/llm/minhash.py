@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gritstone.llm.components import connected_components
@@ -115,8 +115,10 @@ def _links_across(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
         waiting: list[pd.DataFrame] = []
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
+                if not len(batch):
+                    continue
                 waiting.append(batch)
-                if not len(batch) or batch["bucket"].iloc[-1] == waiting[0]["bucket"].iloc[0]:
+                if batch["bucket"].iloc[-1] == waiting[0]["bucket"].iloc[0]:
                     continue
             rows = pd.concat(waiting) if waiting else pd.DataFrame()
             if not len(rows):
@@ -132,7 +134,7 @@ def _links_across(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
     return run
 
 
-def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame], percent: int, samples: int = SAMPLES, words: int = 8, block: int = 2000) -> DataFrame:
+def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame], percent: int, samples: int = SAMPLES, words: int = 8, block: int = 1 << 20) -> DataFrame:
     """Components of the graph that links sets whose Jaccard similarity reaches ``percent`` / 100.
 
     ``sets``: id, n (size), bands, sketch, one row a set. ``members`` gives, for a table of ids, their full sets
@@ -142,17 +144,15 @@ def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame]
     First every bucket of a band is linked to its smallest id: as many pairs as members. The odd sketches drop pairs
     that cannot be similar, the full sets confirm the others. Pairs inside a component need no further look. What may
     still be missing are links between different components that meet in a bucket of three or more. Those buckets are
-    compared by their full sets where they lie, so that no list of pairs arises; buckets of over ``block`` sets are cut
-    into blocks, and every two blocks meet in one task.
+    compared by their full sets where they lie, so that no list of pairs arises; buckets of over ``block`` set members are
+    cut into blocks, and every two blocks meet in one task.
     """
     limit = most_differing_bits(percent, samples, words)
     sketches = sets.select("id", "n", "sketch")
-    bucket = Window.partitionBy("band")
-    shared = cut_lineage(
-        sets.select("id", F.explode("bands").alias("band"))
-        .select("id", "band", F.min("id").over(bucket).alias("first"), F.count("*").over(bucket).alias("size"))
-        .where("size > 1")
-    )
+    # Partial counts and minima, then a join: no bucket is brought into one task.
+    placed = sets.select("id", "n", F.explode("bands").alias("band"))
+    buckets = cut_lineage(placed.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1"))
+    shared = cut_lineage(placed.join(buckets, "band"))
 
     full = cut_lineage(members(shared.select("id").distinct()))
 
@@ -173,12 +173,10 @@ def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame]
 
     links = confirmed(shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
     parts = connected_components(links)
+    large = shared.where("size > 2").join(parts, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("component"))
+    mixed = large.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.sum("n").alias("members")).where("one < other")
     crowded = (
-        shared.where("size > 2").join(parts, "id", "left")
-        .select("band", "id", "size", F.coalesce("component", "id").alias("component"))
-        .withColumn("mixed", F.min("component").over(bucket) != F.max("component").over(bucket))
-        .where("mixed")
-        .withColumn("blocks", F.ceil(F.col("size") / block))
+        large.join(mixed.select("band", F.ceil(F.col("members") / block).alias("blocks")), "band")
         .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "component", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))

@@ -16,6 +16,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +35,28 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@functools.cache
+def _slow_tokenizer(ranks_file: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(ranks_file.removesuffix(".tiktoken") + ".json")
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The ids of a text. Runs of white space of about a million characters exceed the stack of the fast tokenizer's
+    pattern; such texts go to the other form of the same vocabulary, a ``.json`` file beside the ranks."""
+    try:
+        return encoder(ranks_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_slow_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def pieces(docs: DataFrame, ranks_file: str, capacity: int) -> DataFrame:
     """Tokenize each text, close it with id 0 and cut it from the end into pieces of ``capacity`` ids, the first shorter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_to_numpy
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", ranks_file), 0).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 out += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]

@@ -155,15 +155,28 @@ def _repeated_lines(texts: DataFrame, percent: int, min_words: int) -> DataFrame
     )
 
 
-def _repeated_runs(texts: DataFrame, size: int) -> DataFrame:
-    """Runs of ``size`` words or more that are equal to an earlier one, and those earlier ones, wherever lines end."""
+def _repeated_runs(texts: DataFrame, removed: DataFrame, size: int) -> DataFrame:
+    """Runs of ``size`` words or more that are equal to an earlier one, and those earlier ones, wherever lines end.
+
+    Runs that touch ``removed`` lines (doc_id, text_id, start, words) don't count: were one of them the first place of a
+    passage, no copy would be left.
+    """
     runs = texts.mapInArrow(_runs(size), "doc_id long, text_id int, paragraph long, start long, key long")
+    common = cut_lineage(runs.groupBy("key").count().where("count > 1").select("key"))
+    hits = runs.join(common, "key").withColumn("gone", F.lit(None).cast("long"))
+    gone = removed.select("doc_id", "text_id", F.lit(None).cast("long").alias("paragraph"), "start", F.lit(None).cast("long").alias("key"), (F.col("start") + F.col("words")).alias("gone"))
+    within = Window.partitionBy("doc_id", "text_id").orderBy("start")
+    before = F.coalesce(F.max("gone").over(within) > F.col("start"), F.lit(False))
+    ahead = F.first(F.when(F.col("gone").isNotNull(), F.col("start")), ignorenulls=True).over(within.rowsBetween(1, Window.unboundedFollowing))
+    behind = F.coalesce(ahead < F.col("start") + size, F.lit(False))
+    left = cut_lineage(hits.unionByName(gone).withColumn("touches", before | behind).where("gone is null and not touches").drop("gone", "touches"))
+
     place = F.struct("doc_id", "paragraph", "start", "text_id")
-    common = runs.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("key", "first")
+    firsts = left.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("key", "first")
     shift = F.col("start") - F.col("first.start")
     same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
     # A run that overlaps its own first place is no second copy.
-    hits = runs.join(common, "key").withColumn("shift", shift).where(~same_text | (shift == 0) | (shift >= size))
+    hits = left.join(firsts, "key").withColumn("shift", shift).where(~same_text | (shift == 0) | (shift >= size))
     source = ["doc_id", "text_id", "first.doc_id", "first.text_id", "shift"]
     along = Window.partitionBy(*source).orderBy("start")
     opens = F.coalesce(F.col("start") > F.lag("start").over(along) + size, F.lit(True))
@@ -178,11 +191,11 @@ def _repeated_runs(texts: DataFrame, size: int) -> DataFrame:
 def _repeated(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("text_id")).where("doc_id is not null and text is not null")
     lines = cut_lineage(_repeated_lines(texts, percent, min_words))
-    whole = lines.select("doc_id", "text_id", "paragraph", F.col("start").alias("from"), (F.col("start") + F.col("words")).alias("to"), F.col("removed").alias("cut")).distinct()
-    runs = _repeated_runs(texts, min_words).join(whole, ["doc_id", "text_id", "paragraph"], "left")
-    # Runs inside a line say nothing new if the line goes anyway or if they are first places themselves.
-    known = (F.col("start") + F.col("words") <= F.col("to")) & (F.col("cut") | ~F.col("removed"))
-    return lines.unionByName(runs.where(~F.coalesce(known, F.lit(False))).select(*lines.columns))
+    first = lines.where("not removed").select("doc_id", "text_id", "paragraph", F.col("start").alias("from"), (F.col("start") + F.col("words")).alias("to")).distinct()
+    runs = _repeated_runs(texts, lines.where("removed").select("doc_id", "text_id", "start", "words").distinct(), min_words)
+    # First places inside a line that is one itself say nothing new.
+    known = F.coalesce((F.col("start") + F.col("words") <= F.col("to")) & ~F.col("removed"), F.lit(False))
+    return lines.unionByName(runs.join(first, ["doc_id", "text_id", "paragraph"], "left").where(~known).select(*lines.columns))
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80, min_words: int = 20) -> DataFrame:

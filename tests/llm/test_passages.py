@@ -59,3 +59,16 @@ def test_passages_inside_and_across_lines(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).count() == without_repeated_passages(docs).count() == 0
+
+
+def test_no_passage_is_lost(spark):
+    """Made-up words: a line that goes as a near copy must not be the place that keeps a passage found elsewhere."""
+    line = [f"a{i}" for i in range(200)]
+    shared = [f"s{i}" for i in range(40)]
+    near = line[:80] + shared[:12] + line[92:]
+    edited = line[:80] + shared + line[120:]
+    texts = {1: " ".join(line), 2: " ".join(near), 3: " ".join([f"x{i}" for i in range(90)] + near[70:110] + [f"y{i}" for i in range(90)]), 4: " ".join(edited), 5: " ".join([f"z{i}" for i in range(90)] + shared)}
+    docs = spark.createDataFrame([(i, t, len(t), None) for i, t in texts.items()], SCHEMA)
+    left = " ".join(r.text for r in without_repeated_passages(docs).collect()).split()
+    assert set(" ".join(texts[i] for i in (1, 3, 4, 5)).split()) <= set(left)
+    assert sum(w == "s20" for w in left) == 1 and sum(w == "a100" for w in left) <= 2
