@@ -13,11 +13,12 @@ import pyarrow as pa
 from gritstone.llm.fingerprints import changed, fingerprinted, likeness
 from gritstone.llm.languages import identified, learn_languages, predicted_languages
 from gritstone.llm.neighbours import nearest
-from gritstone.llm.packing import packed, plan
+from gritstone.llm.packing import packed, plan, token_ids
 from gritstone.llm.quality import learn_ranking, quality_score
 from gritstone.llm.scoring import _PLACE, text_scores
 from gritstone.llm.words import hash_words, mix, text_bytes
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 DOCS = "doc_id long, text string, lang string, score string"
 
@@ -40,8 +41,6 @@ def test_plan_holds_every_length_and_wastes_little():
 
 
 def test_packed_pieces_round_trip(spark):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(4)
     rows = [(i, sentence(rng, ["an", "the", "ré", "ß"], rng.choice([1, 50, 400, 3000])), None, None) for i in range(120)]
@@ -164,3 +163,11 @@ def test_pairs_with_like_keys_keep_their_own_counts(spark):
     # Seven tokens of five kinds were learned, never this pair; the end of a text stands before its first word.
     steps = [0.1 / 3 + 0.9 * 0.15, 0.9 * 0.15, 0.1 + 0.9 * 0.35]
     assert len({a, b, c, d}) == 4 and math.isclose(got[4].score, sum(map(math.log10, steps)))
+
+
+def test_long_white_space_is_packed():
+    """Runs of white space that the fast tokenizer refuses get the ids of the full one."""
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "One " + " " * 1_000_000 + "letter"
+    ids = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert token_ids(text, f"{folder}/byte_bpe_50k.tiktoken").tolist() == ids
