@@ -21,6 +21,8 @@ from gritstone.session import cut_lineage
 
 #: Shingles are counted in so many bins, sent in parts of so many; the counts only decide which shingles pass as rare.
 BINS, PART = 1 << 20, 1 << 16
+#: So many sets of each index list are compared with all others of the list before anything else.
+LEADERS = 4
 
 
 def rarity_classes(texts: DataFrame, size: int) -> np.ndarray:
@@ -125,7 +127,7 @@ def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     as one run if there are fewer. A null or empty text has no set and no links. A row without doc_id has no links and a
     null component_id. Texts with equal sets are one set from the start, whatever their number.
 
-    Steps: 1. Each set is compared with the first one of every index list it stands in. 2. In each list, blocks of sets
+    Steps: 1. Each set is compared with the first one and a few others of every index list it stands in. 2. In each list, blocks of sets
     of one size, place and component are matched with blocks of other components that they could be similar to.
     3. Of the sets in these blocks, those are compared that the first comparison does not already rule out: what u and v
     have in common is at most what u shares with the first set, and all that v has besides it.
@@ -135,10 +137,18 @@ def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     classes = rarity_classes(named, size)
     sets = _indexed_sets(named, classes, percent, size)
 
-    postings = sets.select("id", "n", F.posexplode("rare").alias("place", "item"))
-    lists = cut_lineage(postings.groupBy("item").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("item", "first"))
-    index = cut_lineage(postings.join(lists, "item").select("item", "first", "id", "n", (F.col("n") - F.col("place")).alias("left")))
-    begun = _compared(index.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), sets, named, classes, percent, size)
+    # Dealt by shingle once; both the choice of lists and the lists themselves are read from there.
+    postings = sets.select("id", "n", F.posexplode("rare").alias("place", "item")).select("item", "id", "n", (F.col("n") - F.col("place")).alias("left")).repartition("item")
+    lists = postings.groupBy("item").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("n").alias("least_n"), F.max("left").alias("most_left"))
+    worth = (F.col("first") < F.col("last")) & (F.col("most_left") >= needed(F.col("least_n"), F.col("least_n"), percent))
+    index = cut_lineage(postings.join(lists.where(worth).select("item", "first"), "item"))
+    # Copies tend to be closer to the text they were made from, often the earliest one, than to each other.
+    aged = index.join(sets.select("id", "begin.doc_id"), "id").groupBy("item")
+    leaders = aged.agg(
+        F.array_distinct(F.array(F.min_by("id", "doc_id"), F.min("id"), *[F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(LEADERS - 2)])).alias("leaders")
+    )
+    begin = index.join(leaders, "item").select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+    begun = _compared(begin.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), sets, named, classes, percent, size)
     links = begun.where("linked").select("a", "b")
     parts = connected_components(links)
 
