@@ -126,8 +126,7 @@ def transitive_closure(edges: DataFrame, rewrite_every: int = 4) -> DataFrame:
     only every ``rewrite_every`` rounds. Its size is the sum of the reach of
     every vertex, which is what ``reach_counts`` reports.
     """
-    base = edges.select("src", "dst").distinct()
-    known = cut_lineage(base)
+    base = known = cut_lineage(edges.select("src", "dst").distinct())
     recent: list[DataFrame] = []
     delta = known
     level = 1
@@ -179,3 +178,52 @@ def cycle_components(closure: DataFrame) -> DataFrame:
     return mutual.groupBy(F.col("src").alias("id")).agg(
         F.min("dst").alias("component"), F.count(F.lit(1)).cast("long").alias("size")
     )
+
+
+def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """``(id, rank)``: vertices count for more when those below them do; ranks are positive and sum to 1.
+
+    Each vertex hands ``damping`` of its rank in equal shares to the vertices with an edge to it, and all vertices get an
+    equal share of what is left over. That share only scales the ranks, so it is set to one until the end. Each round
+    hands on only what arrived in the round before; the loop ends when less than ``tolerance`` could still be handed on,
+    while every vertex has one or more.
+    """
+    above = edges.groupBy("dst").agg((damping / F.count("*")).alias("share"))
+    shares = cut_lineage(edges.join(above, "dst").select("dst", F.col("src").alias("to"), "share"))
+    arrived = cut_lineage(vertices.select("id", F.lit(1.0).alias("rank")))
+    rounds = [arrived]
+    while True:
+        arrived = cut_lineage(
+            arrived.join(shares, F.col("id") == F.col("dst")).groupBy(F.col("to").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("rank"))
+        )
+        left = arrived.agg(F.sum("rank")).first()[0]
+        if not left:
+            break
+        rounds.append(arrived)
+        if left * damping / (1 - damping) < tolerance:
+            break
+    gathered = rounds[0]
+    for one in rounds[1:]:
+        gathered = gathered.union(one)
+    ranks = cut_lineage(gathered.groupBy("id").agg(F.sum("rank").alias("rank")))
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+
+
+def approx_reach(vertices: DataFrame, edges: DataFrame, precision: int = 13) -> DataFrame:
+    """``(id, approx_reachable)``: about how many other vertices each one reaches.
+
+    Every vertex keeps a distinct-count sketch of those it reaches, itself included, of 2 to the power of ``precision``
+    bytes at most. Each round, vertices whose sketch grew pass it up their edges, until none grows. So storage is linear in the vertices, where
+    exact counts need all pairs. The standard error is about 1.04 / sqrt(2 ** precision).
+    """
+    edges = cut_lineage(edges.where("src <> dst"))
+    sketches = cut_lineage(vertices.groupBy("id").agg(F.hll_sketch_agg(F.xxhash64("id"), precision).alias("sketch")).withColumns({"reach": F.lit(1.0), "grew": F.lit(True)}))
+    while not (grown := sketches.where("grew")).isEmpty():
+        passed = (
+            grown.join(edges, F.col("id") == F.col("dst")).groupBy(F.col("src").alias("id")).agg(F.hll_union_agg("sketch").alias("below"))
+        )
+        merged = sketches.join(passed, "id", "left").select("id", "reach", F.when(F.col("below").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", "below")).alias("sketch"), F.col("below").isNotNull().alias("told"))
+        counted = merged.withColumn("now", F.when(F.col("told"), F.hll_sketch_estimate("sketch").cast("double")).otherwise(F.col("reach")))
+        sketches = cut_lineage(counted.select("id", "sketch", F.greatest("now", "reach").alias("reach"), (F.col("now") > F.col("reach")).alias("grew")))
+    return sketches.select("id", (F.col("reach") - 1).alias("approx_reachable"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gritstone.functions.parsing import month_day_of_text, strict_iso_date
 from gritstone.operators import cleaning, timeseries
+from gritstone.operators.episodes import episodes
 from gritstone.sources.tables import create_table_as, load, overwrite_table, register_external, table_path
 
 CLEAN_TABLE = "clean_incident_reports"
@@ -75,6 +76,11 @@ def location_sorted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("loc", "pos", "event_date", "event_type")
 
 
+def conflict_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that lie close together in place and time as episodes, with span, size and deaths."""
+    return episodes(clean_events_df(spark, data_dir))
+
+
 def trusted_source_flags(spark: SparkSession, data_dir: str, denylist=cleaning.DEFAULT_SOURCE_DENYLIST) -> DataFrame:
     events = clean_events_df(spark, data_dir).select("loc", "event_date", "source")
     return cleaning.flag_trusted_sources(events, "source", denylist)

@@ -75,6 +75,18 @@ def cycle_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.cycle_components(graph.transitive_closure(edges))
 
 
+def org_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's influence in the org chart: people count for more when those below them do."""
+    _, vertices, edges = org_graph(spark, data_dir)
+    return graph.influence(vertices, edges)
+
+
+def approx_reachable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many others everyone in the deep org chart reaches, without the pairs that exact counts need."""
+    _, vertices, edges = graph.adjacency_to_graph(load(spark, data_dir, "deep_org_lines"))
+    return graph.approx_reach(vertices, edges)
+
+
 # ---- reference SQL (DuckDB dialect) over the raw tables as views -----------
 
 EDGES_SQL = r"""
