@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gritstone.operators import graph
+from gritstone.session import cut_lineage
 from gritstone.sources.tables import load
 
 LINES = "org_lines"
@@ -67,12 +68,15 @@ def hop_level_counts(spark: SparkSession, data_dir: str, source: str | None = No
 
 def reachable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, vertices, edges = org_graph(spark, data_dir)
-    return graph.reach_counts(vertices, graph.transitive_closure(edges))
+    return graph.reach_counts(vertices, edges)
 
 
 def cycle_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, edges = org_graph(spark, data_dir)
-    return graph.cycle_components(graph.transitive_closure(edges))
+    """Vertices on a cycle by component. All paths inside a component run over vertices on a cycle, which are few."""
+    _, vertices, edges = org_graph(spark, data_dir)
+    cyclic = cut_lineage(graph.reach_counts(vertices, edges).where("on_cycle").select("id"))
+    inner = edges.join(cyclic.withColumnRenamed("id", "src"), "src", "left_semi").join(cyclic.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    return graph.cycle_components(graph.transitive_closure(inner))
 
 
 def org_influence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_graph_jobs_match_plain_search(spark):
     want = _bfs(adj, source)
     assert got == {i: want.get(i) for i in ids}
     closure = graph.transitive_closure(edges_df)
-    reach = {r.id: (r.reachable, r.on_cycle) for r in graph.reach_counts(vertices_df, closure).collect()}
+    reach = {r.id: (r.reachable, r.on_cycle) for r in graph.reach_counts(vertices_df, edges_df).collect()}
     for i in ids:
         d = _bfs(adj, i)
         assert reach[i] == (len([k for k in d if k != i]), i in d), i
