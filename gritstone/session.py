@@ -40,6 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or target).rstrip("/")
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send so many rows at once to Python where the session sets no number: whole texts are large, and executors hold
+    each batch several times."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting, "0") == "0":
+        spark.conf.set(setting, rows)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store ``df`` as a table in the shared checkpoint folder and read it from there.
 

@@ -80,7 +80,7 @@ def stream_mutation_cells(spark: SparkSession, source: str, store: str, checkpoi
     send rejected mutations with their codes to a side output.
 
     A mutation id seen in several batches is resolved on read exactly as in the batch job (first arrival wins), so
-    replays and late copies apply once; a copy without any value does not count. Returns the current accepted cells.
+    replays and late copies apply once, also where the first copy holds no value. Returns the current accepted cells.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -88,13 +88,13 @@ def stream_mutation_cells(spark: SparkSession, source: str, store: str, checkpoi
         accepted = checked.filter("accepted")
         versions = cells.versions_of(accepted).join(accepted.select("mutation_id", "arrival"), "mutation_id")
         write_batch(versions, f"{store}/cells", batch_id)
+        write_batch(checked.select("mutation_id", "arrival"), f"{store}/arrivals", batch_id)
         write_batch(checked.filter(~F.col("accepted")).select("mutation_id", "row_id", "codes", "arrival"),
                     f"{store}/rejected", batch_id)
         checked.unpersist()
 
     run_available(source_stream(spark, source), handle, checkpoint)
-    versions, rejected = spark.read.parquet(f"{store}/cells"), spark.read.parquet(f"{store}/rejected")
-    seen = versions.select("mutation_id", "arrival").unionByName(rejected.select("mutation_id", "arrival"))
+    versions, seen = spark.read.parquet(f"{store}/cells"), spark.read.parquet(f"{store}/arrivals")
     first = seen.groupBy("mutation_id").agg(F.min("arrival").alias("arrival"))
     return cells.current_cells(cells.dedupe_versions(versions.join(first, ["mutation_id", "arrival"])))
 

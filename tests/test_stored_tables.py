@@ -124,8 +124,11 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("table", STREAMS)
-def test_stream_goes_on_where_another_session_stopped(spark, folder, sf_dir, table):
+def test_stream_goes_on_where_another_session_stopped(spark, folder, sf_dir, table, request):
     """Each session has a checkpoint folder of its own; progress and results must not depend on it."""
+    before = output_root(spark)
+    request.addfinalizer(lambda: spark.conf.set("spark.gritstone.output.dir", before))
+    spark.conf.set("spark.gritstone.output.dir", f"{folder}/out")
     stream, side = STREAMS[table]
     for name in {table, "ip_countries", "split_points"}:
         rows = pq.read_table(f"{sf_dir}/{name}.parquet")
