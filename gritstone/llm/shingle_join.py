@@ -144,10 +144,11 @@ def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     index = cut_lineage(postings.join(lists.where(worth).select("item", "first"), "item"))
     # Copies tend to be closer to the text they were made from, often the earliest one, than to each other.
     aged = index.join(sets.select("id", "begin.doc_id"), "id").groupBy("item")
-    leaders = aged.agg(
-        F.array_distinct(F.array(F.min_by("id", "doc_id"), F.min("id"), *[F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(LEADERS - 2)])).alias("leaders")
-    )
-    begin = index.join(leaders, "item").select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+    one = F.struct("id", "n", "left")
+    leaders = aged.agg(F.array_distinct(F.array(F.min_by(one, "doc_id"), F.min_by(one, "id"), *[F.min_by(one, F.xxhash64("id", F.lit(k))) for k in range(LEADERS - 2)])).alias("leaders"))
+    begin = index.join(leaders, "item").select("id", "n", "left", F.explode("leaders").alias("leader")).where(
+        (F.col("id") != F.col("leader.id")) & (F.least("left", "leader.left") >= needed(F.col("n"), F.col("leader.n"), percent))
+    ).select("id", F.col("leader.id").alias("leader"))
     begun = _compared(begin.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), sets, named, classes, percent, size)
     links = begun.where("linked").select("a", "b")
     parts = connected_components(links)
@@ -160,9 +161,9 @@ def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     one, other = (blocks.select("item", *[F.col(c).alias(f"{c}_{s}") for c in block]) for s in "uv")
     reach = F.least("left_u", "left_v") >= needed(F.col("n_u"), F.col("n_v"), percent)
     met = cut_lineage(one.join(other, "item").where((F.col("component_u") < F.col("component_v")) & reach))
-    # What each set has in common with the first of its list; the first has all of itself.
+    # What each set has in common with the first of its list, which has all of itself; nothing is known of sets not compared.
     shared = placed.join(begun.select(F.col("a").alias("first"), F.col("b").alias("id"), "least", "most"), ["first", "id"], "left").select(
-        "item", "id", *block, F.coalesce("least", "n").alias("least"), F.coalesce("most", "n").alias("most")
+        "item", "id", *block, F.coalesce("least", F.when(F.col("id") == F.col("first"), F.col("n")), F.lit(0)).alias("least"), F.coalesce("most", "n").alias("most")
     )
     for side in "uv":
         met = met.join(shared.select("item", *[F.col(c).alias(f"{c}_{side}") for c in (*block, "id", "least", "most")]), ["item", *[f"{c}_{side}" for c in block]])
