@@ -83,6 +83,12 @@ def current_cells(versions: DataFrame) -> DataFrame:
     return newest.select(*CELL_KEY, F.col("v.ts").alias("ts"), F.col("v.value").alias("value"))
 
 
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Per cell key its ``newest`` version: greatest ts, then mutation id, position and value. Can be applied to its own
+    results again, together with those of other versions."""
+    return versions.groupBy(*CELL_KEY).agg(F.max("newest").alias("newest"))
+
+
 def select_columns(cells: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
     """Cells whose (family, qualifier) is listed; exact and case-sensitive."""
     cond = F.lit(False)
@@ -165,9 +171,14 @@ def date_violation_codes(updates: Column, as_of) -> Column:
     return F.transform(dtg, code)
 
 
+def violated_codes(updates: Column, as_of) -> Column:
+    """The distinct violation codes of a mutation's updates, ascending."""
+    return F.array_sort(F.array_distinct(F.filter(date_violation_codes(updates, as_of), lambda c: c.isNotNull())))
+
+
 def check_date_constraint(mutations: DataFrame, as_of) -> DataFrame:
     """Per distinct mutation: ``accepted`` and the distinct violated ``codes`` ascending."""
-    codes = F.array_sort(F.array_distinct(F.filter(date_violation_codes(F.col("updates"), as_of), lambda c: c.isNotNull())))
+    codes = violated_codes(F.col("updates"), as_of)
     return distinct_mutations(mutations).select(
         "mutation_id", "row_id",
         (F.size(codes) == 0).alias("accepted"),

@@ -19,6 +19,7 @@ The pipeline, all in one lazy plan:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,11 +122,16 @@ def sorted_splits(spark: SparkSession, splits: DataFrame, col: str = "split") ->
 
 
 def bucket_of(key: Column, splits: Sequence[str]) -> Column:
-    """Number of splits strictly below ``key`` (byte-wise), i.e. buckets 0..len(splits)."""
+    """Number of the sorted ``splits`` strictly below ``key`` (byte-wise), i.e. buckets 0..len(splits).
+
+    A binary search: each step adds a power of two where the split that far up is still below the key. The splits enter
+    the plan as one text, which the optimizer turns into one constant array.
+    """
     if not splits:
         return F.lit(0)
-    arr = F.array(*[F.lit(s) for s in splits])
-    return F.size(F.filter(arr, lambda s: s < key)).cast("int")
+    points = F.from_json(F.lit(json.dumps(list(splits))), "array<string>")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(splits).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda below, step: F.when(F.get(points, below + step - 1) < key, below + step).otherwise(below))
 
 
 def assign_buckets(df: DataFrame, splits: Sequence[str], key: str = "row_id") -> DataFrame:

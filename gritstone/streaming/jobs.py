@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,12 @@ from gritstone.operators import cells, ingest
 from gritstone.plans import cells as cell_jobs
 from gritstone.session import input_tag, output_path
 from gritstone.sources.tables import load, table_path
+from gritstone.streaming.blocks import MergedBlocks
+
+NEWEST_SCHEMA = (
+    "row_id string, family string, qualifier string, visibility string, "
+    "newest struct<ts: bigint, mutation_id: bigint, pos: int, value: string>"
+)
 
 
 def source_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -66,15 +71,6 @@ def _locations(spark: SparkSession, name: str, source: str):
     return f"{root}/progress", f"{root}/results"
 
 
-def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":  # no batch yet
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def stream_mutation_cells(spark: SparkSession, source: str, store: str, checkpoint: str, as_of) -> DataFrame:
     """Check each micro-batch of puts against the date constraint, store every version of the accepted cells, and
     send rejected mutations with their codes to a side output.
@@ -105,26 +101,61 @@ def stream_mutations(spark: SparkSession, data_dir: str, as_of=dt.date(2013, 6,
     return stream_mutation_cells(spark, source, store, checkpoint, as_of)
 
 
+def stream_timely_cells(spark: SparkSession, source: str, store: str, checkpoint: str, as_of, max_delay: dt.timedelta,
+                        max_files: int | None = None) -> DataFrame:
+    """The current cells of all puts that arrived at most ``max_delay`` after their timestamp and keep the date constraint.
+
+    Lateness is a matter of the put alone, not of what the stream has seen before, so batches may come in any size and
+    order. Late puts, and rejected ones that are not late, go whole to side outputs. Of the rest only the newest version
+    of each cell is kept, in merged blocks; a put that is seen again changes nothing. A put without timestamp or arrival
+    is not late.
+    """
+    delay = F.unix_micros("received_at") - F.col("ts") * 1000
+    late = F.coalesce(delay > int(max_delay / dt.timedelta(microseconds=1)), F.lit(False))
+    blocks = MergedBlocks(spark, f"{store}/cells", cells.newest_versions)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        codes = F.when(~F.col("late"), cells.violated_codes(F.col("updates"), as_of))
+        checked = batch.withColumn("late", late).withColumn("codes", codes).persist()
+        rejected = F.coalesce(F.size("codes") > 0, F.lit(False))
+        write_batch(checked.filter("late").drop("late", "codes"), f"{store}/late", batch_id)
+        write_batch(checked.filter(rejected).drop("late"), f"{store}/rejected", batch_id)
+        versions = cells.versions_of(checked.filter(~F.col("late") & ~rejected))
+        newest = F.struct("ts", "mutation_id", "pos", "value").alias("newest")
+        blocks.add(versions.select(*cells.CELL_KEY, newest), batch_id)
+        checked.unpersist()
+
+    run_available(source_stream(spark, source, max_files), handle, checkpoint)
+    return blocks.read(NEWEST_SCHEMA).select(*cells.CELL_KEY, "newest.ts", "newest.value")
+
+
+def stream_mutations_late_window(spark: SparkSession, data_dir: str, as_of=dt.date(2013, 6, 30),
+                                 max_delay: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Current cells from a stream of puts with a bound on lateness; late and rejected puts are stored aside."""
+    source = table_path(data_dir, cell_jobs.MUTATIONS)
+    checkpoint, store = _locations(spark, f"timely-{as_of}-{max_delay.total_seconds():.0f}s", source)
+    return stream_timely_cells(spark, source, store, checkpoint, as_of, max_delay)
+
+
 def stream_country_counts(spark: SparkSession, source: str, lookup: DataFrame, store: str,
                           checkpoint: str) -> DataFrame:
     """Per micro-batch, request counts per country from the stream joined to a static
-    lookup; the running total is the sum over stored batches."""
+    lookup; the running total is the sum over merged blocks of batches."""
     pairs = lookup.select("ip", "country").filter(F.col("ip").isNotNull())
+    blocks = MergedBlocks(spark, store, lambda parts: parts.groupBy("country").agg(F.sum("requests").alias("requests")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_ip = batch.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("k"))
-        counts = per_ip.join(pairs, "ip").groupBy("country").agg(F.sum("k").alias("requests"))
-        write_batch(counts, store, batch_id)
+        blocks.add(per_ip.join(pairs, "ip").select("country", F.col("k").alias("requests")), batch_id)
 
     run_available(source_stream(spark, source), handle, checkpoint)
-    parts = _read_parts(spark, store, "country string, requests long")
-    return parts.groupBy("country").agg(F.sum("requests").cast("long").alias("requests"))
+    return blocks.read("country string, requests long")
 
 
 def stream_weblog_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "weblog_entries")
     lookup_path = table_path(data_dir, "ip_countries")
-    checkpoint, store = _locations(spark, "weblog-country", source + "|" + lookup_path)
+    checkpoint, store = _locations(spark, "country-requests", source + "|" + lookup_path)
     return stream_country_counts(spark, source, spark.read.parquet(lookup_path), store, checkpoint)
 
 
@@ -172,3 +203,21 @@ def stream_fatality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, store = _locations(spark, "fatality-totals", source)
     return stream_fatality_sums(spark, source, store, checkpoint)
 
+
+
+STREAM_MUTATIONS_LATE_WINDOW_SQL = """
+WITH timely AS (
+  SELECT * FROM cell_mutations
+  WHERE NOT coalesce(epoch_us(received_at) - ts * 1000 > 7 * 86400000000, false)
+), checked AS (
+  SELECT *, len(list_filter(updates, lambda u: coalesce(u.qualifier = 'dtg', false) AND NOT coalesce(
+      regexp_full_match(u.value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(u.value AS DATE) <= DATE '2013-06-30', false))) AS bad
+  FROM timely
+), versions AS (
+  SELECT mutation_id, row_id, ts, unnest(updates) AS u, unnest(range(len(updates))) AS pos FROM checked WHERE bad = 0
+)
+SELECT row_id, u.family AS family, u.qualifier AS qualifier, coalesce(u.visibility, '') AS visibility, ts, u.value AS value
+FROM versions WHERE u.family IS NOT NULL AND u.qualifier IS NOT NULL AND u.value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY row_id, u.family, u.qualifier, coalesce(u.visibility, '')
+  ORDER BY ts DESC NULLS LAST, mutation_id DESC NULLS LAST, pos DESC, u.value DESC) = 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gritstone.functions.keys import key_parts, reverse_time, with_key_columns
 from gritstone.functions.parsing import dmy_to_date
+from gritstone.operators.ingest import bucket_of
 
 
 def _keys(spark, rows):
@@ -88,3 +89,12 @@ def test_day_month_year_dates(spark):
     df = spark.createDataFrame([(k,) for k in cases], "raw string")
     got = {r.raw: r.d for r in df.select("raw", dmy_to_date(F.col("raw")).alias("d")).collect()}
     assert got == cases
+
+
+def test_bucket_among_very_many_splits(spark):
+    splits = [f"{n:06d}" for n in range(1, 200_001, 2)]
+    keys = ["", "000001", "000002", "099999", "1", "199999", "199999a", "é", None]
+    rows = spark.createDataFrame([(key,) for key in keys], "key string")
+    for points in (splits, splits[:1], splits[:6], ['a"\\', "é", "\U0001f600"], []):
+        got = [r.n for r in rows.select(bucket_of(F.col("key"), points).alias("n")).collect()]
+        assert got == [sum(p.encode() < key.encode() for p in points) if key is not None else 0 for key in keys]

@@ -61,6 +61,7 @@ CASES = {
     "dtg_constraint_check": (cells.dtg_constraint_check, cells.DTG_CONSTRAINT_CHECK_SQL),
     "constraint_violation_counts": (cells.constraint_violation_counts, cells.CONSTRAINT_VIOLATION_COUNTS_SQL),
     "stream_mutations": (streaming.stream_mutations, cells.STREAM_MUTATIONS_SQL),
+    "stream_mutations_late_window": (streaming.stream_mutations_late_window, streaming.STREAM_MUTATIONS_LATE_WINDOW_SQL),
     "stream_fatality_totals": (streaming.stream_fatality_totals, cells.FATALITY_VERSION_TOTALS_SQL),
     "stream_weblog_country_counts": (streaming.stream_weblog_country_counts, weblogs.STREAM_COUNTRY_COUNTS_SQL),
     "weblog_sessions": (weblogs.weblog_sessions, weblogs.WEBLOG_SESSIONS_SQL),
