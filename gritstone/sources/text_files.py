@@ -5,6 +5,9 @@ A line ends at a newline, a carriage return or both together. Every line gives a
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,16 +17,26 @@ from gritstone.sources.tables import NULL_TEXT, register_external
 EVENT_FIELDS = ["loc", "dtg", "type", "atr", "latitude", "longitude", "src", "fat"]
 
 
+def read_fields(spark: SparkSession, path: str, names: Sequence[str], sep: str, table: str) -> DataFrame:
+    """Files of lines with ``sep`` between their fields, as text columns ``names``, which the other jobs take as raw tables.
+
+    The files are registered as ``table`` and left alone. Missing fields and the field ``\\N`` are NULL, fields past the
+    last name are ignored, and quote marks are data. With the names in ``RAW_EVENT_COLUMNS`` and a comma, the result is
+    what ``clean_events`` and ``type_coordinates`` take.
+    """
+    parts = F.split("value", re.escape(sep), -1)
+    return register_external(spark, table, path, "text").select(
+        *[F.when(F.get(parts, i) != NULL_TEXT, F.get(parts, i)).alias(name) for i, name in enumerate(names)]
+    )
+
+
 def read_event_feed(spark: SparkSession, path: str, table: str = "event_feed_lines") -> DataFrame:
     """Tab-separated event files as a typed table; the files are registered as ``table`` and left alone.
 
     Missing fields and the field ``\\N`` are NULL, fields past the eighth are ignored, and quote marks are data. A
     coordinate or count that is not a plain number is NULL.
     """
-    parts = F.split("value", "\t", -1)
-    fields = register_external(spark, table, path, "text").select(
-        *[F.when(F.get(parts, i) != NULL_TEXT, F.get(parts, i)).alias(name) for i, name in enumerate(EVENT_FIELDS)]
-    )
+    fields = read_fields(spark, path, EVENT_FIELDS, "\t", table)
     return fields.withColumns({
         "latitude": decimal_or_null(F.col("latitude")),
         "longitude": decimal_or_null(F.col("longitude")),

@@ -8,8 +8,9 @@ import tempfile
 
 import pytest
 
+from gritstone.operators.cleaning import RAW_EVENT_COLUMNS, clean_events, type_coordinates
 from gritstone.plans import cells
-from gritstone.sources.text_files import read_event_feed, read_lines
+from gritstone.sources.text_files import read_event_feed, read_fields, read_lines
 
 
 @pytest.fixture
@@ -47,6 +48,27 @@ def test_event_feed_keeps_malformed_lines(spark, folder):
     assert (folder / "feed.txt").exists()
 
 
+def test_comma_separated_reports_can_be_cleaned(spark, folder):
+    (folder / "reports.csv").write_bytes(
+        b'loc,event_date,year,event_type,actor,latitude,longitude,source,fatalities\r\n'
+        b'Kara,5/1/2012,2012,"Riot",x,9.5,1o.2,Times,3\n\nKara,6/1/2012,\\N\n,7/1/2012,2012,Riot,x,1,2,Times,,more,and more\n')
+    raw = read_fields(spark, str(folder), RAW_EVENT_COLUMNS, ",", "report_lines")
+    assert raw.columns == list(RAW_EVENT_COLUMNS)
+    assert {tuple(r) for r in type_coordinates(raw.where("event_date like '%/%'")).collect()} == {
+        ("Kara", "5/1/2012", "2012", '"Riot"', "x", 9.5, None, "Times", "3"),
+        ("Kara", "6/1/2012", None, None, None, None, None, None, None),
+        ("", "7/1/2012", "2012", "Riot", "x", 1.0, 2.0, "Times", ""),
+    }
+    cleaned = {str(r.event_date): r.fatalities for r in clean_events(raw).where("event_date is not null").collect()}
+    assert cleaned == {"2012-01-05": 3, "2012-01-06": None, "2012-01-07": None}
+
+
+def test_requests_from_piped_text(spark, folder):
+    (folder / "log.txt").write_text("a|/x|2012-01-01|10:00:00|1.2.3.4\nb||\n")
+    got = [tuple(r) for r in read_fields(spark, str(folder), ["id", "url", "day", "time", "ip"], "|", "request_lines").collect()]
+    assert sorted(got) == [("a", "/x", "2012-01-01", "10:00:00", "1.2.3.4"), ("b", "", "", None, None)]
+
+
 def test_table_lifecycle(spark, odd_dir):
     rows = [tuple(r) for r in cells.cell_table_lifecycle(spark, odd_dir).orderBy("step").collect()]
     held = rows[2][2]
