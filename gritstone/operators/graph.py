@@ -11,13 +11,12 @@ Every loop ends by itself: each level must add something new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gritstone.operators.reach import reach_counts as reach_counts
 from gritstone.session import cut_lineage
 
-
-
 def adjacency_to_graph(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse ``<id>\\t<role>\\t<label>:<t1>,<t2>,...`` lines.
 
@@ -153,44 +152,6 @@ def transitive_closure(edges: DataFrame, rewrite_every: int = 4) -> DataFrame:
     return found()
 
 
-def densely_numbered(ids: DataFrame) -> DataFrame:
-    """``ids`` with a ``number`` from 0 without gaps, in no order; only the rows of each partition are counted."""
-    rows = cut_lineage(ids.withColumn("number", F.monotonically_increasing_id()))
-    part = F.shiftright("number", 33)
-    sizes = rows.groupBy(part.alias("part")).count()
-    before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return rows.withColumn("part", part).join(sizes.withColumn("before", before), "part").select(
-        *ids.columns, (F.col("before") + F.col("number") - F.shiftleft("part", 33)).alias("number")
-    )
-
-
-def reach_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per vertex: distinct other vertices reachable by a path of at least one edge, and whether it reaches itself.
-
-    Vertices are numbered, and what a vertex reaches is a bitmap, cut into pieces of which only those with a bit are
-    kept. Each round, pieces that gained bits pass up the edges; the loop ends when none does. A pair of vertices
-    takes a bit, not a row, and is never looked at again once both ends of an edge know it.
-    """
-    numbers = cut_lineage(densely_numbered(vertices.select("id").distinct()))
-    ends = [numbers.select(F.col("id").alias(side), F.col("number").alias(f"{side}_number")) for side in ("src", "dst")]
-    links = cut_lineage(edges.join(ends[0], "src").join(ends[1], "dst").select(F.col("src_number").alias("src"), F.col("dst_number").alias("dst")))
-    place = F.col("dst") + 1  # bucket numbers begin with the value 1
-    own = links.groupBy(F.col("src").alias("number"), F.bitmap_bucket_number(place).alias("bucket"))
-    reached = cut_lineage(own.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).select("*", F.bitmap_count("bits").alias("size"), F.lit(True).alias("grew")))
-    while not (grown := reached.where("grew")).isEmpty():
-        passed = grown.join(links, F.col("number") == F.col("dst")).select(F.col("src").alias("number"), "bucket", "bits", F.lit(0).cast("long").alias("size"))
-        merged = reached.select("number", "bucket", "bits", "size").union(passed).groupBy("number", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"), F.max("size").alias("old"))
-        reached = cut_lineage(merged.select("number", "bucket", "bits", F.bitmap_count("bits").alias("size"), (F.bitmap_count("bits") > F.col("old")).alias("grew")))
-    mine = F.col("number") + 1
-    at = F.bitmap_bit_position(mine)
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    itself = (F.col("bucket") == F.bitmap_bucket_number(mine)) & (F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1)
-    found = reached.groupBy("number").agg(F.sum("size").alias("size"), F.max(itself.cast("int")).alias("itself"))
-    return numbers.join(found, "number", "left").select(
-        "id", F.coalesce(F.col("size") - F.col("itself"), F.lit(0)).cast("long").alias("reachable"), (F.coalesce("itself", F.lit(0)) == 1).alias("on_cycle")
-    )
-
-
 def cycle_components(closure: DataFrame) -> DataFrame:
     """Vertices on a cycle with their strongly connected component (least id) and its size.
 
