@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gritstone.operators.reach import approx_reach as approx_reach
 from gritstone.operators.reach import reach_counts as reach_counts
 from gritstone.session import cut_lineage
 
@@ -194,22 +195,3 @@ def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
     ranks = cut_lineage(gathered.groupBy("id").agg(F.sum("rank").alias("rank")))
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
-
-
-def approx_reach(vertices: DataFrame, edges: DataFrame, precision: int = 13) -> DataFrame:
-    """``(id, approx_reachable)``: about how many other vertices each one reaches.
-
-    Every vertex keeps a distinct-count sketch of those it reaches, itself included, of 2 to the power of ``precision``
-    bytes at most. Each round, vertices whose sketch grew pass it up their edges, until none grows. So storage is linear in the vertices, where
-    exact counts need all pairs. The standard error is about 1.04 / sqrt(2 ** precision).
-    """
-    edges = cut_lineage(edges.where("src <> dst"))
-    sketches = cut_lineage(vertices.groupBy("id").agg(F.hll_sketch_agg(F.xxhash64("id"), precision).alias("sketch")).withColumns({"reach": F.lit(1.0), "grew": F.lit(True)}))
-    while not (grown := sketches.where("grew")).isEmpty():
-        passed = (
-            grown.join(edges, F.col("id") == F.col("dst")).groupBy(F.col("src").alias("id")).agg(F.hll_union_agg("sketch").alias("below"))
-        )
-        merged = sketches.join(passed, "id", "left").select("id", "reach", F.when(F.col("below").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", "below")).alias("sketch"), F.col("below").isNotNull().alias("told"))
-        counted = merged.withColumn("now", F.when(F.col("told"), F.hll_sketch_estimate("sketch").cast("double")).otherwise(F.col("reach")))
-        sketches = cut_lineage(counted.select("id", "sketch", F.greatest("now", "reach").alias("reach"), (F.col("now") > F.col("reach")).alias("grew")))
-    return sketches.select("id", (F.col("reach") - 1).alias("approx_reachable"))
