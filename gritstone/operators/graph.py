@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gritstone.operators.reach import approx_reach as approx_reach
+from gritstone.operators.reach import cycle_members as cycle_members
 from gritstone.operators.reach import reach_counts as reach_counts
 from gritstone.session import cut_lineage
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gritstone.operators import graph
-from gritstone.session import cut_lineage
 from gritstone.sources.tables import load
 
 LINES = "org_lines"
@@ -72,11 +71,9 @@ def reachable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vertices on a cycle by component. All paths inside a component run over vertices on a cycle, which are few."""
+    """Vertices on a cycle, with the least id and the size of their strongly connected component."""
     _, vertices, edges = org_graph(spark, data_dir)
-    cyclic = cut_lineage(graph.reach_counts(vertices, edges).where("on_cycle").select("id"))
-    inner = edges.join(cyclic.withColumnRenamed("id", "src"), "src", "left_semi").join(cyclic.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    return graph.cycle_components(graph.transitive_closure(inner))
+    return graph.cycle_members(vertices, edges)
 
 
 def org_influence(spark: SparkSession, data_dir: str) -> DataFrame:
