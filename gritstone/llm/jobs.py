@@ -14,15 +14,13 @@ from gritstone.llm.near_duplicates import near_duplicate_groups
 from gritstone.llm.neighbours import nearest
 from gritstone.llm.packing import packed
 from gritstone.llm.passages import repeated_passages
-from gritstone.llm.quality import learn_ranking, quality_score
+from gritstone.llm.quality import learn_ranking, quality_score, text_features
 from gritstone.llm.scoring import text_scores
 from gritstone.llm.sharding import even_tree, grown, shard_of, sharded
 from gritstone.llm.shingle_join import shingle_groups
 from gritstone.sources.tables import load
 
 SHARDS = 8
-#: About how many labelled documents the quality ranking is fitted on.
-RATED_DOCUMENTS = 8000
 
 
 def id_remainder(parts: int) -> Column:
@@ -76,12 +74,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quality score for every text, learned from a bounded sample of the rated ones; a fifth is never learned from."""
+    """A quality score for every text, learned from all rated ones but a fifth, which is never learned from."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text", (id_remainder(5) == 0).alias("held_out"))
     rated = load(spark, data_dir, "labels").where((id_remainder(5) != 0) & F.col("quality").isNotNull())
-    share = min(1.0, RATED_DOCUMENTS / max(1, rated.count()))
-    chosen = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("doc_id", (F.col("quality") == 1).alias("good"))
-    ranking = learn_ranking(docs.join(F.broadcast(chosen), "doc_id"))
+    known = docs.where("not held_out and text is not null").select("doc_id", text_features(F.col("text")).alias("x"))
+    ranking = learn_ranking(known.join(rated.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id"))
     scored = docs.select("doc_id", "held_out", quality_score(F.col("text"), ranking).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gritstone.llm.words import hash_words, slices
+from gritstone.session import cut_lineage
+
+#: About how many labelled rows are compared with each other.
+BLOCK_ROWS = 4000
 
 
 class Ranking(NamedTuple):
@@ -39,30 +44,81 @@ def features(texts: pa.Array) -> np.ndarray:
     return out
 
 
+def text_features(text: Column) -> Column:
+    """The features of each text as an array."""
+    return F.pandas_udf(lambda texts: pd.Series(list(features(pa.array(texts, pa.large_string())))), "array<float>")(text)
+
+
+def _block(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(["order", "good"])
+    return pd.DataFrame({"good": [rows["good"].to_numpy(bool).tobytes()], "x": [np.stack(rows["x"].to_numpy()).astype(np.float32).tobytes()]})
+
+
+def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for good, x in zip(batch["good"], batch["x"], strict=True):
+            good = np.frombuffer(good, bool)
+            yield good, np.frombuffer(x, np.float32).reshape(len(good), -1).astype(float)
+
+
+def _newton_sums(weights: np.ndarray, pairs_each: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Adds up slope, curvature and number of the pairs in each task's blocks."""
+    size = len(weights)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(size + size * size + 1)
+        for good, x in _unpacked(batches):
+            rare, common = sorted((np.flatnonzero(good), np.flatnonzero(~good)), key=len)
+            if not len(rare):
+                continue
+            draw = np.random.default_rng(0).choice(common, (len(rare), pairs_each))
+            for first in range(0, len(rare), 500):
+                some = rare[first : first + 500]
+                difference = (x[np.repeat(some, pairs_each)] - x[draw[first : first + 500].ravel()]) * (1 if good[rare[0]] else -1)
+                lose = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
+                sums[:size] += difference.T @ lose
+                sums[size:-1] += ((difference * (lose * (1 - lose))[:, None]).T @ difference).ravel()
+                sums[-1] += len(lose)
+        yield pd.DataFrame({"place": np.arange(len(sums)), "value": sums})
+
+    return run
+
+
 def learn_ranking(labelled: DataFrame, pairs_each: int = 20, penalty: float = 1e-3) -> Ranking:
-    """Fit the ranking to ``labelled``: text, good (boolean). The caller bounds its size; rows with a null are ignored.
+    """Fit the ranking to all rows of ``labelled``: good (boolean), and text or its features x. Rows with a null are ignored.
 
-    Each row of the rarer label meets ``pairs_each`` drawn rows of the other. The chance that the good one wins is
-    logistic in the difference of the features, fitted by Newton's method. The threshold is the quantile of the scores
-    at the share of bad rows. Without rows of both labels all scores are equal and count as good.
+    The rows are dealt into blocks of some thousand, in which each row of the rarer label meets ``pairs_each`` drawn rows
+    of the other. The chance that the good one wins is logistic in the difference of the features, fitted by Newton's
+    method on sums over all blocks. The threshold parts the scores of all rows at the share of bad ones. Without rows
+    of both labels all scores are equal and count as good.
     """
-    numbers = F.pandas_udf(lambda text: pd.Series(list(features(pa.array(text, pa.large_string())))), "array<float>")
-    rows = labelled.where("text is not null and good is not null").select(F.xxhash64("text").alias("order"), "good", numbers("text").alias("x")).toPandas()
-    rows = rows.sort_values(["order", "good"])
-    good = rows["good"].to_numpy(bool)
-    if good.all() or not good.any():
+    if "x" not in labelled.columns:
+        labelled = labelled.where("text is not null").withColumn("x", text_features(F.col("text")))
+    rows = cut_lineage(labelled.where("x is not null and good is not null").select(F.xxhash64(*labelled.columns).alias("order"), "good", "x"))
+    count, good = rows.agg(F.count("*"), F.count_if("good")).first()
+    if good in (0, count):
         return Ranking(np.zeros(131), 0.0)
-    x = np.stack(rows["x"].to_numpy()).astype(float)
-    rare, common = sorted((np.flatnonzero(good), np.flatnonzero(~good)), key=len)
-    draw = np.random.default_rng(0).choice(common, (len(rare), pairs_each))
-    difference = (x[np.repeat(rare, pairs_each)] - x[draw.ravel()]) * (1 if good[rare[0]] else -1)
-    weights = np.zeros(x.shape[1])
+    dealt = rows.groupBy(F.pmod("order", F.lit(max(1, count // BLOCK_ROWS))).alias("block"))
+    blocks = cut_lineage(dealt.applyInPandas(_block, "good binary, x binary"))
+    weights = np.zeros(131)
     for _ in range(12):
-        lose = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ lose / len(lose) - penalty * weights
-        curve = (difference * (lose * (1 - lose))[:, None]).T @ difference / len(lose) + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    return Ranking(weights, float(np.quantile(x @ weights, 1 - good.mean(), method="midpoint")))
+        parts = blocks.mapInPandas(_newton_sums(weights, pairs_each), "place int, value double")
+        sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy()
+        pairs = max(sums[-1], 1)
+        slope, curve = sums[:131] / pairs - penalty * weights, sums[131:-1].reshape(131, 131) / pairs + penalty * np.eye(131)
+        step = np.linalg.solve(curve, slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-4:
+            break
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, x in _unpacked(batches):
+            yield pd.DataFrame({"score": x @ weights})
+
+    scores = cut_lineage(blocks.mapInPandas(scored, "score double"))
+    last_bad = scores.agg(F.percentile_approx("score", 1 - good / count, 100000)).first()[0]
+    first_good = scores.where(F.col("score") > last_bad).agg(F.min("score")).first()[0]
+    return Ranking(weights, last_bad if first_good is None else (last_bad + first_good) / 2)
 
 
 def quality_score(text: Column, ranking: Ranking, cut: float = 0.3) -> Column:

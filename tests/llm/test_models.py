@@ -100,6 +100,14 @@ def test_quality(spark):
     assert docs.where(quality_score(F.col("text"), nothing) >= 0.2999).count() == 402
 
 
+def test_quality_learns_from_every_row(spark):
+    """Of 12,000 made-up rows only one, the last, has the other label; its text alone tells what is good."""
+    rows = [(i, "spam " * (1 + i % 7), i == 11_999) for i in range(11_999)] + [(11_999, "fine words zzz", True)]
+    ranking = learn_ranking(spark.createDataFrame(rows, "doc_id long, text string, good boolean"))
+    tried = spark.createDataFrame([("fine words zzz",), ("spam spam",)], "text string")
+    assert [r.s >= 0.3 for r in tried.select(quality_score(F.col("text"), ranking).alias("s")).collect()] == [True, False]
+
+
 def test_fingerprints_add_up(spark):
     rows = [(1, "a b c d\ne f g", None, None), (2, "e f g\na b c d", None, None), (3, "a b c d", None, None), (4, "e f g", None, None), (5, None, None, None), (6, "", None, None), (7, "A b c d\ne f g", None, None)]
     found = fingerprinted(spark.createDataFrame(rows, DOCS), {"text": "print"})
