@@ -238,7 +238,7 @@ def approx_reach(vertices: DataFrame, edges: DataFrame, precision: int = 13) ->
     linear in the vertices, where exact counts need pairs. The standard error is about 1.04 / sqrt(2 ** precision).
     """
     trees = forest(vertices, edges)
-    own = trees.vertices.groupBy("component").agg(F.hll_sketch_agg(F.xxhash64("number"), precision).alias("sketch"))
+    own = trees.vertices.groupBy("component").agg(F.hll_sketch_agg(F.xxhash64("id"), precision).alias("sketch"))
 
     def merged(sets: DataFrame) -> DataFrame:
         return sets.groupBy("component").agg(F.hll_union_agg("sketch").alias("sketch"))
