@@ -174,7 +174,7 @@ def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
     Each vertex hands ``damping`` of its rank in equal shares to the vertices with an edge to it, and all vertices get an
     equal share of what is left over. That share only scales the ranks, so it is set to one until the end. Each round
     hands on only what arrived in the round before; the loop ends when less than ``tolerance`` could still be handed on,
-    while every vertex has one or more.
+    while every vertex has one or more. Rounds join by sorting: a broadcast would take a table through the driver each time.
     """
     above = edges.groupBy("dst").agg((damping / F.count("*")).alias("share"))
     shares = cut_lineage(edges.join(above, "dst").select("dst", F.col("src").alias("to"), "share"))
@@ -182,7 +182,7 @@ def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
     rounds = [arrived]
     while True:
         arrived = cut_lineage(
-            arrived.join(shares, F.col("id") == F.col("dst")).groupBy(F.col("to").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("rank"))
+            arrived.join(shares.hint("merge"), F.col("id") == F.col("dst")).groupBy(F.col("to").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("rank"))
         )
         left = arrived.agg(F.sum("rank")).first()[0]
         if not left:
