@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -60,7 +59,6 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return after
 
 
-@functools.lru_cache(maxsize=64)
 def _parser(reference: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     """(column of each byte, table, columns). A cell holds twice the next state's row, plus 1 if a new phrase begins
     because the reference has no longer match; the last column is the padding, which changes nothing."""
@@ -81,9 +79,9 @@ def _parser(reference: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     return column, table.ravel(), width
 
 
-def phrases(data: np.ndarray, offsets: np.ndarray, reference: bytes) -> np.ndarray:
-    """Phrases that each row parses into. All windows of all rows advance together; a phrase ends with its window."""
-    column, table, width = _parser(reference)
+def phrases(data: np.ndarray, offsets: np.ndarray, parser: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
+    """Phrases that each row parses into, given the ``parser`` of a reference text. All windows of all rows advance together; a phrase ends with its window."""
+    column, table, width = parser
     sizes = np.diff(offsets)
     windows = -(-sizes // WINDOW)
     row = np.repeat(np.arange(len(sizes)), windows)
@@ -130,33 +128,42 @@ def learn_languages(labelled: DataFrame, documents: int = 160, excerpt: int = 30
     return out
 
 
-def predicted_languages(docs: DataFrame, references: Mapping[str, bytes], reject: bool = False) -> DataFrame:
-    """``docs`` with lang_pred and score, replaced if they exist.
-
-    A text costs the number of its phrases times the bits that name a place in the reference; the cheapest language
-    wins, ties going to the first name. The score is its share when each language weighs 2 to the minus its bits for a
-    thousand bytes at most. A null text or one without a letter is ``und`` with score 0, as is all without references.
-    With ``reject`` so is a text that even the cheapest language parses hardly better than unrelated text.
-    """
-    docs = docs.drop("lang_pred", "score")
+def name_languages(batches: Iterator[pa.Array], references: Mapping[str, bytes], reject: bool) -> Iterator[pa.Array]:
+    """(lang_pred, score) of each text in lower case. The parsers take about 20 MB a language, so they last as long as
+    the batches do: Python workers go on to other tasks, which need the memory."""
     names = sorted(references)
-
-    def run(texts: pa.Array) -> pa.Array:
+    parsers = [_parser(references[name]) for name in names]
+    place = [np.log2(len(references[name]) + 1) for name in names]
+    for texts in batches:
         bits, sizes = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         for first, data, offsets in slices(texts):
             data, offsets = _letters(data, offsets)
             sizes[first : first + len(offsets) - 1] = np.diff(offsets)
-            for k, name in enumerate(names):
-                bits[first : first + len(offsets) - 1, k] = phrases(data, offsets, references[name]) * np.log2(len(references[name]) + 1)
+            for k, parser in enumerate(parsers):
+                bits[first : first + len(offsets) - 1, k] = phrases(data, offsets, parser) * place[k]
         best = bits.argmin(axis=1)
         named = texts.is_valid().to_numpy(zero_copy_only=False)
         if reject:
             named = named & (bits.min(axis=1) <= FOREIGN_BITS * sizes + SPARE_BITS)
         excess = (bits - bits.min(axis=1, keepdims=True)) * np.minimum(1, 1000 / np.maximum(sizes, 1))[:, None]
         found = np.where(named, np.array(names, object)[best], UNDETERMINED)
-        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.where(named, 1 / np.exp2(-excess).sum(axis=1), 0.0))], names=["lang_pred", "score"])
+        yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.where(named, 1 / np.exp2(-excess).sum(axis=1), 0.0))], names=["lang_pred", "score"])
+
 
-    if not names:
+def predicted_languages(docs: DataFrame, references: Mapping[str, bytes], reject: bool = False) -> DataFrame:
+    """``docs`` with lang_pred and score, replaced if they exist.
+
+    A text costs the number of its phrases times the bits that name a place in the reference; the cheapest language
+    wins, ties going to the first name. The score is its share when each language weighs 2 to the minus its bits for a
+    thousand bytes at most. A null text or one without a letter is ``und`` with score 0, as is all without references.
+    With ``reject`` so is a text that even the cheapest language parses hardly better than unrelated text.
+    """
+    docs = docs.drop("lang_pred", "score")
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return name_languages(batches, references, reject)
+
+    if not references:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     predict = F.arrow_udf(run, "lang_pred string, score double")
     return docs.withColumn("found_", predict(F.when(F.col("text").rlike(LETTER), F.lower("text")))).select(*docs.columns, "found_.*")

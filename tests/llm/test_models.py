@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from gritstone.llm.fingerprints import changed, fingerprinted, likeness
-from gritstone.llm.languages import identified, learn_languages, predicted_languages
+from gritstone.llm.languages import identified, learn_languages, name_languages, predicted_languages
 from gritstone.llm.neighbours import nearest
 from gritstone.llm.packing import packed, plan, token_ids
 from gritstone.llm.quality import learn_ranking, quality_score
@@ -81,6 +82,17 @@ def test_texts_in_no_learned_language_go(spark):
     assert {r.doc_id for r in identified(docs, {}).collect()} == {*range(60), 900}
 
 
+def test_parsers_of_languages_are_given_back():
+    references = {lang: sentence(random.Random(lang), syllables, 2000).encode() for lang, syllables in (("aa", ["ba", "do"]), ("bb", ["ke", "lu"]))}
+    tracemalloc.start()
+    try:
+        assert [x.to_pylist()[0]["lang_pred"] for x in name_languages(iter([pa.array(["keluke lulu"]), pa.array(["badoba"])]), references, False)] == ["bb", "aa"]
+        left, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert most > 2e6 and left < most / 10
+
+
 def test_languages_of_many_copies(spark):
     rng = random.Random(7)
     texts = [sentence(rng, ["ka", "to", "mi"], 60) for _ in range(3)]
