@@ -104,6 +104,23 @@ def test_puts_of_two_feeds_are_merged(spark, folder):
     assert cell_jobs.read_versions(spark, folder).count() == 4
 
 
+def test_stored_birthdays_take_less_than_their_pairs(spark, folder):
+    """Made-up people born on one day, and events on that day."""
+    reports = spark.range(3000).selectExpr(
+        "'x' as loc", "concat('5/3/', 1990 + id % 4) as event_date", "'1990' as year", "concat('kind ', id % 3) as event_type", "'a' as actor",
+        "'1.0' as latitude", "'2.0' as longitude", "'s' as source", "'0' as fatalities",
+    )
+    names = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "incident_reports.parquet")).columns
+    reports.toDF(*names).write.parquet(f"{folder}/incident_reports.parquet")
+    days = {r.event_date for r in events.clean_events_df(spark, folder).select("event_date").distinct().collect()}
+    people = spark.range(400).selectExpr("concat('name ', id) as name", "concat('born ', sha2(string(id), 256)) as description", f"'1900-{min(days):%m-%d}' as birthday")
+    people.union(people.limit(1).selectExpr("name", "description", "'1900'")).write.parquet(f"{folder}/notable_people.parquet")
+    stored = events.birthday_events(spark, folder)
+    assert stored.count() == 400 * 3000 + 1 and stored.where("event_date is null").count() == 1
+    assert stored.where("name is not null and event_date is not null").groupBy("name", "event_date", "event_type").count().where("count != 250").isEmpty()
+    assert sum(os.path.getsize(f.removeprefix("file://").removeprefix("file:")) for f in stored.inputFiles()) < 1_200_000 / 8
+
+
 def test_birthday_that_is_no_date_matches_nothing(spark, folder):
     """Made-up people and one event on a leap day."""
     event = ("Kara", "29/2/2004", "2004", "Riot", "x", "1", "2", "Times", "1")
