@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gritstone.operators import cells
-from gritstone.session import input_tag, output_path
+from gritstone.session import cut_lineage, input_tag, output_path
 from gritstone.sources.tables import create_table, drop_table, load
 
 MUTATIONS = "cell_mutations"
@@ -119,15 +119,22 @@ def visible_threat_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_visible_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: visible current cells and distinct rows.
 
-    Cells are first reduced to one row per (label, row) with a cell count, so
-    the join with the (user, label) pairs works on that much smaller table.
+    Cells are counted per label. Rows whose cells carry the same set of labels are visible to the same users, so they
+    are counted per such set: no list of the rows that each user sees arises.
     """
     current = cells.current_cells(all_versions(spark, data_dir))
     users = load(spark, data_dir, USERS)
-    pairs = cells.user_label_visibility(current, users)
-    per_label_row = current.groupBy("visibility", "row_id").agg(F.count(F.lit(1)).alias("k"))
-    per_user = per_label_row.join(pairs, "visibility").groupBy("user_name", "row_id").agg(F.sum("k").alias("k"))
-    totals = per_user.groupBy("user_name").agg(F.sum("k").alias("visible_cells"), F.count(F.lit(1)).alias("visible_rows"))
+    labelled = cut_lineage(
+        current.groupBy("row_id", "visibility").agg(F.count(F.lit(1)).alias("k"))
+        .groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("visibility", "k"))).alias("labels"))
+        .groupBy("labels").agg(F.count(F.lit(1)).alias("rows")).withColumn("kind", F.monotonically_increasing_id())
+    )
+    per_label = labelled.select("kind", "rows", F.inline("labels"))
+    pairs = cut_lineage(cells.user_label_visibility(per_label, users))
+    per_kind = per_label.join(pairs, "visibility").groupBy("user_name", "kind").agg(
+        F.sum(F.col("k") * F.col("rows")).alias("k"), F.first("rows").alias("rows")
+    )
+    totals = per_kind.groupBy("user_name").agg(F.sum("k").alias("visible_cells"), F.sum("rows").alias("visible_rows"))
     return users.select("user_name").distinct().join(totals, "user_name", "left").select(
         "user_name",
         F.coalesce("visible_cells", F.lit(0)).cast("long").alias("visible_cells"),

@@ -47,6 +47,11 @@ def test_what_each_user_sees(spark):
     assert {row[0]: tuple(row[1:]) for row in cells.user_visible_cell_counts(spark, tables).collect()} == counts
 
 
+def test_rows_are_not_listed_for_each_user(spark):
+    plan = cells.user_visible_cell_counts(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "user_name" in plan and "row_id" not in plan
+
+
 def test_hop_levels_add_up_to_all_vertices(spark, tables):
     following = defaultdict(set)
     for edge in graph.org_graph_edges(spark, tables).collect():
