@@ -6,6 +6,8 @@ import datetime as dt
 import math
 import random
 
+from gritstone.operators import episodes as episode_steps
+from gritstone.operators.components import connected_components
 from gritstone.operators.episodes import episodes
 from gritstone.operators.graph import approx_reach, influence
 from gritstone.plans import events as event_jobs
@@ -53,6 +55,16 @@ def test_episodes_equal_all_pairs(spark):
     assert episodes(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_links_do_not_grow_with_the_square_of_density(spark, monkeypatch):
+    links = []
+    monkeypatch.setattr(episode_steps, "connected_components", lambda pairs: links.append(pairs.count()) or connected_components(pairs))
+    # Made-up events: 400 spots within a square of 4 km, all on one day.
+    rows = [("a", dt.date(2001, 1, 1), 10 + i * 0.0018, 20 + j * 0.0018, 1) for i in range(20) for j in range(20)]
+    schema = "loc string, event_date date, latitude double, longitude double, fatalities int"
+    assert [r.events for r in episodes(spark.createDataFrame(rows, schema)).collect()] == [400]
+    assert links[0] < 400
+
+
 def test_episodes_of_stored_reports(spark, odd_dir):
     rows = [(r.loc, r.event_date, r.latitude, r.longitude, r.fatalities) for r in event_jobs.clean_events_df(spark, odd_dir).collect()]
     assert found(event_jobs.conflict_episodes(spark, odd_dir)) == plain_episodes(rows)
