@@ -16,36 +16,41 @@ from gritstone.llm.mixing import drawn
 from gritstone.llm.near_duplicates import without_near_duplicates
 from gritstone.llm.packing import packed
 from gritstone.llm.passages import without_repeated_passages
-from gritstone.session import checkpoint_root, small_batches
+from gritstone.session import checkpoint_root, passing_shuffles, small_batches
 from gritstone.sources.tables import load
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is null, without a letter, or in none of the languages that the table names."""
     small_batches(spark)
+    passing_shuffles(spark)
     return identified(docs, learn_languages(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
     small_batches(spark)
+    passing_shuffles(spark)
     return without_near_duplicates(docs)
 
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages from all places but the first."""
     small_batches(spark)
+    passing_shuffles(spark)
     return without_repeated_passages(docs)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents until each source has its target weight; some are drawn more than once, some never."""
+    passing_shuffles(spark)
     return drawn(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the drawn documents in training sequences of 2048 tokens."""
     small_batches(spark)
+    passing_shuffles(spark)
     return packed(docs)
 
 

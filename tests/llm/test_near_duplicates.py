@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import time
 
+import corpus_pipeline
 from gritstone.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -78,3 +81,20 @@ def test_odd_rows(spark):
     rows = [(7, "a b c d e f", None), (7, "a b c d e f", None), (None, "a b c d e f", None), (8, "A b c d e f", None)]
     got = sorted(near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect(), key=str)
     assert [tuple(r) for r in got] == [(7, 2, 7, True), (7, 2, 7, True), (8, 2, 7, False), (None, 2, None, True)]
+
+
+def test_stage_leaves_no_shuffle_files(spark, tmp_path):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files() -> set[str]:
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    # Made-up texts: three copies of each, with one word changed.
+    rows = [(i, " ".join(f"w{i // 3}x{k}" for k in range(60)) + f" end{i}", "a") for i in range(30)]
+    before = shuffle_files()
+    corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").write.parquet(str(tmp_path / "kept"))
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert spark.read.parquet(str(tmp_path / "kept")).count() == 10
