@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gritstone.operators.components import connected_components
 from gritstone.llm.words import mix
-from gritstone.session import cut_lineage
+from gritstone.session import PassingSteps
 
 SAMPLES = 120
 
@@ -147,19 +147,20 @@ def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame]
     compared by their full sets where they lie, so that no list of pairs arises; buckets of over ``block`` set members are
     cut into blocks, and every two blocks meet in one task.
     """
+    steps = PassingSteps()
     limit = most_differing_bits(percent, samples, words)
     sketches = sets.select("id", "n", "sketch")
     # Partial counts and minima, then a join: no bucket is brought into one task.
     placed = sets.select("id", "n", F.explode("bands").alias("band"))
-    buckets = cut_lineage(placed.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1"))
-    shared = cut_lineage(placed.join(buckets, "band"))
+    buckets = steps.cut_lineage(placed.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1"))
+    shared = steps.cut_lineage(placed.join(buckets, "band"))
 
-    full = cut_lineage(members(shared.select("id").distinct()))
+    full = steps.cut_lineage(members(shared.select("id").distinct()))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) that are similar: by size and sketch first, then by their full sets."""
         sides = [sketches.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab"]
-        likely = cut_lineage(
+        likely = steps.cut_lineage(
             pairs.distinct().join(sides[0], "a").join(sides[1], "b")
             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
             .where(_differing("sketch_a", "sketch_b") <= limit)
@@ -169,7 +170,7 @@ def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame]
             full.select(F.col("id").alias("b"), F.col("items").alias("of_b")), "b"
         )
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return cut_lineage(both.where(similar(common, F.size("of_a"), F.size("of_b"), percent)).select("a", "b"))
+        return steps.cut_lineage(both.where(similar(common, F.size("of_a"), F.size("of_b"), percent)).select("a", "b"))
 
     links = confirmed(shared.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
     parts = connected_components(links)
@@ -182,5 +183,8 @@ def linked_components(sets: DataFrame, members: Callable[[DataFrame], DataFrame]
         .select("id", "component", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
     )
     together = crowded.join(full, "id").repartition("bucket").sortWithinPartitions("bucket")
-    missed = cut_lineage(together.mapInPandas(_links_across(percent), "a long, b long").distinct())
-    return parts if missed.isEmpty() else connected_components(links.union(missed))
+    missed = steps.cut_lineage(together.mapInPandas(_links_across(percent), "a long, b long").distinct())
+    if not missed.isEmpty():
+        parts = connected_components(links.union(missed))
+    steps.clear()
+    return parts

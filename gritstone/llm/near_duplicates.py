@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gritstone.llm.minhash import band_keys, band_rows, linked_components, min_samples, odd_sketch
 from gritstone.llm.words import hash_words, shingle_sets, slices
+from gritstone.operators.joins import joined_with_few
 from gritstone.session import cut_lineage
 
 
@@ -61,8 +62,8 @@ def _grouped(docs: DataFrame, percent: int, size: int) -> DataFrame:
     )
 
     def members(ids: DataFrame) -> DataFrame:
-        wanted = sets.join(ids, "id").select("id", "begin.*")
-        return texts.join(wanted, ["doc_id", "text_id"]).select("id", "text").mapInArrow(full_sets, "id long, items array<long>")
+        wanted = cut_lineage(sets.join(ids, "id").select("id", "begin.*"))
+        return joined_with_few(texts, wanted, ["doc_id", "text_id"]).select("id", "text").mapInArrow(full_sets, "id long, items array<long>")
 
     parts = linked_components(sets, members, percent)
     classes = sets.select("id", "high", "low", "begin").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))

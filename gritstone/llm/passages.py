@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gritstone.llm.minhash import band_keys, band_rows, linked_components, min_samples_of_runs, odd_sketch
 from gritstone.llm.words import hash_words, line_starts, mix, shingle_sets, slices
+from gritstone.operators.joins import joined_with_few
 from gritstone.session import cut_lineage
 
 SAMPLES = 48
@@ -138,11 +139,11 @@ def _repeated_lines(texts: DataFrame, percent: int, min_words: int) -> DataFrame
     )
 
     def members(ids: DataFrame) -> DataFrame:
-        wanted = (
+        wanted = cut_lineage(
             sets.join(ids, "id").select("id", "begin.*").groupBy("doc_id", "text_id")
             .agg(F.collect_list(F.struct("paragraph", "id")).alias("wanted"))
         )
-        return texts.join(wanted, ["doc_id", "text_id"]).select("text", "wanted").mapInArrow(_full_sets, "id long, items array<long>")
+        return joined_with_few(texts, wanted, ["doc_id", "text_id"]).select("text", "wanted").mapInArrow(_full_sets, "id long, items array<long>")
 
     parts = linked_components(sets, members, percent, SAMPLES, SKETCH_WORDS)
     classes = sets.select("id", "high", "low", "begin", "end").join(parts, "id", "left").where("component is not null or begin < end")
