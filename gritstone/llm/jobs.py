@@ -18,6 +18,7 @@ from gritstone.llm.quality import learn_ranking, quality_score, text_features
 from gritstone.llm.scoring import text_scores
 from gritstone.llm.sharding import even_tree, grown, shard_of, sharded
 from gritstone.llm.shingle_join import shingle_groups
+from gritstone.session import passing_shuffles
 from gritstone.sources.tables import load
 
 SHARDS = 8
@@ -35,6 +36,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that have at least 80% of their five-word shingles in common, with none missed."""
+    passing_shuffles(spark)
     return shingle_groups(load(spark, data_dir, "documents"))
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gritstone.operators.components import connected_components
+from gritstone.operators.joins import joined_with_few
 from gritstone.llm.near_duplicates import set_identity, text_sets
 from gritstone.llm.words import hash_words, shingle_hashes, slices
-from gritstone.session import cut_lineage
+from gritstone.session import PassingSteps, cut_lineage
 
 #: Shingles are counted in so many bins, sent in parts of so many; the counts only decide which shingles pass as rare.
 BINS, PART = 1 << 20, 1 << 16
@@ -63,7 +64,7 @@ def needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / (100 + percent))
 
 
-def _indexed_sets(texts: DataFrame, classes: np.ndarray, percent: int, size: int) -> DataFrame:
+def _indexed_sets(texts: DataFrame, classes: np.ndarray, percent: int, size: int, steps: PassingSteps) -> DataFrame:
     """One row for each distinct set: id, begin (its smallest doc_id and text), n, high, low and its rarest members."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,13 +82,13 @@ def _indexed_sets(texts: DataFrame, classes: np.ndarray, percent: int, size: int
             )
 
     found = texts.select("doc_id", "text_id", "text").mapInArrow(run, "doc_id long, text_id long, n long, high long, low long, rare array<long>")
-    return cut_lineage(
+    return steps.cut_lineage(
         found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "text_id")).alias("begin"), F.first("n").alias("n"), F.first("rare").alias("rare"))
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, classes: np.ndarray, percent: int, size: int) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, classes: np.ndarray, percent: int, size: int, steps: PassingSteps) -> DataFrame:
     """``pairs`` (a, b) with linked and the bounds of what they have in common, least and most.
 
     The rare members alone show for most pairs that they fall short; full sets are made only for the rest.
@@ -103,18 +104,18 @@ def _compared(pairs: DataFrame, sets: DataFrame, texts: DataFrame, classes: np.n
     last = F.least(F.array_max("rare_a"), F.array_max("rare_b"))
     rest = [F.col(f"n_{s}") - F.size(F.filter(f"rare_{s}", lambda x: x <= F.col("last"))) for s in "ab"]
     most = F.size(F.array_intersect("rare_a", "rare_b")) + F.least(*rest)
-    bounded = cut_lineage(both.withColumn("last", last).select("a", "b", "n_a", "n_b", most.cast("long").alias("most")))
+    bounded = steps.cut_lineage(both.withColumn("last", last).select("a", "b", "n_a", "n_b", most.cast("long").alias("most")))
     likely = bounded.where(F.col("most") >= needed(F.col("n_a"), F.col("n_b"), percent))
     ids = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    wanted = cut_lineage(sets.join(ids, "id").select("id", "begin.*"))
-    full = cut_lineage(texts.join(wanted, ["doc_id", "text_id"]).select("id", "text").mapInArrow(members, "id long, items array<long>"))
+    wanted = steps.cut_lineage(sets.join(ids, "id").select("id", "begin.*"))
+    full = steps.cut_lineage(joined_with_few(texts, wanted, ["doc_id", "text_id"]).select("id", "text").mapInArrow(members, "id long, items array<long>"))
     exact = (
         likely.select("a", "b").join(full.select(F.col("id").alias("a"), F.col("items").alias("of_a")), "a")
         .join(full.select(F.col("id").alias("b"), F.col("items").alias("of_b")), "b")
         .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("exact")).distinct()
     )
     linked = F.coalesce("exact", F.lit(0)) >= needed(F.col("n_a"), F.col("n_b"), percent)
-    return cut_lineage(bounded.join(exact, ["a", "b"], "left").select("a", "b", F.coalesce("exact", F.lit(0)).alias("least"), F.coalesce("exact", "most").alias("most"), linked.alias("linked")))
+    return steps.cut_lineage(bounded.join(exact, ["a", "b"], "left").select("a", "b", F.coalesce("exact", F.lit(0)).alias("least"), F.coalesce("exact", "most").alias("most"), linked.alias("linked")))
 
 
 def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -133,15 +134,16 @@ def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     have in common is at most what u shares with the first set, and all that v has besides it.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"))
+    steps = PassingSteps()
     named = texts.where("doc_id is not null")
     classes = rarity_classes(named, size)
-    sets = _indexed_sets(named, classes, percent, size)
+    sets = _indexed_sets(named, classes, percent, size, steps)
 
     # Dealt by shingle once; both the choice of lists and the lists themselves are read from there.
     postings = sets.select("id", "n", F.posexplode("rare").alias("place", "item")).select("item", "id", "n", (F.col("n") - F.col("place")).alias("left")).repartition("item")
     lists = postings.groupBy("item").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("n").alias("least_n"), F.max("left").alias("most_left"))
     worth = (F.col("first") < F.col("last")) & (F.col("most_left") >= needed(F.col("least_n"), F.col("least_n"), percent))
-    index = cut_lineage(postings.join(lists.where(worth).select("item", "first"), "item"))
+    index = steps.cut_lineage(postings.join(lists.where(worth).select("item", "first"), "item"))
     # Copies tend to be closer to the text they were made from, often the earliest one, than to each other.
     aged = index.join(sets.select("id", "begin.doc_id"), "id").groupBy("item")
     one = F.struct("id", "n", "left")
@@ -149,18 +151,18 @@ def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     begin = index.join(leaders, "item").select("id", "n", "left", F.explode("leaders").alias("leader")).where(
         (F.col("id") != F.col("leader.id")) & (F.least("left", "leader.left") >= needed(F.col("n"), F.col("leader.n"), percent))
     ).select("id", F.col("leader.id").alias("leader"))
-    begun = _compared(begin.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), sets, named, classes, percent, size)
+    begun = _compared(begin.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), sets, named, classes, percent, size, steps)
     links = begun.where("linked").select("a", "b")
     parts = connected_components(links)
 
     placed = index.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("item").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other").select("item")
-    placed = cut_lineage(placed.join(mixed, "item"))
+    placed = steps.cut_lineage(placed.join(mixed, "item"))
     block = ["n", "left", "component"]
     blocks = placed.groupBy("item", *block).count()
     one, other = (blocks.select("item", *[F.col(c).alias(f"{c}_{s}") for c in block]) for s in "uv")
     reach = F.least("left_u", "left_v") >= needed(F.col("n_u"), F.col("n_v"), percent)
-    met = cut_lineage(one.join(other, "item").where((F.col("component_u") < F.col("component_v")) & reach))
+    met = steps.cut_lineage(one.join(other, "item").where((F.col("component_u") < F.col("component_v")) & reach))
     # What each set has in common with the first of its list, which has all of itself; nothing is known of sets not compared.
     shared = placed.join(begun.select(F.col("a").alias("first"), F.col("b").alias("id"), "least", "most"), ["first", "id"], "left").select(
         "item", "id", *block, F.coalesce("least", F.when(F.col("id") == F.col("first"), F.col("n")), F.lit(0)).alias("least"), F.coalesce("most", "n").alias("most")
@@ -169,7 +171,7 @@ def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         met = met.join(shared.select("item", *[F.col(c).alias(f"{c}_{side}") for c in (*block, "id", "least", "most")]), ["item", *[f"{c}_{side}" for c in block]])
     derived = F.least(F.col("most_u") + F.col("n_v") - F.col("least_v"), F.col("most_v") + F.col("n_u") - F.col("least_u"))
     open_ = met.where(derived >= needed(F.col("n_u"), F.col("n_v"), percent)).select(F.least("id_u", "id_v").alias("a"), F.greatest("id_u", "id_v").alias("b")).distinct()
-    further = _compared(open_.join(begun, ["a", "b"], "left_anti"), sets, named, classes, percent, size).where("linked").select("a", "b")
+    further = _compared(open_.join(begun, ["a", "b"], "left_anti"), sets, named, classes, percent, size, steps).where("linked").select("a", "b")
     if not further.isEmpty():
         parts = connected_components(links.union(further))
 
@@ -182,6 +184,7 @@ def shingle_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     members = sets.select("id", "high", "low", "begin.doc_id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     heads = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = cut_lineage(members.join(heads, "component").select("high", "low", "component_id"))
+    steps.clear()
     rows = texts.select("doc_id", "text").mapInArrow(identities, "doc_id long, n_shingles long, high long, low long")
     own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
     return rows.join(groups, ["high", "low"], "left").select("doc_id", "n_shingles", F.coalesce(own, "doc_id").alias("component_id"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from gritstone.operators.components import connected_components
+from gritstone.session import checkpoint_root
 from gritstone.llm.shingle_join import shingle_groups
 from test_near_duplicates import SCHEMA, brute_force, edited
 
@@ -35,3 +37,12 @@ def test_long_chain_of_links(spark):
     order = random.Random(1).sample(range(10**9), 1000)
     parts = connected_components(spark.createDataFrame([*zip(order, order[1:]), (-5, -5)], "a long, b long")).collect()
     assert {(r.id, r.component) for r in parts} == {(i, min(order)) for i in order} | {(-5, -5)}
+
+
+def test_passing_steps_are_removed(spark):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.glob("step-*"))
+    found = shingle_groups(spark.createDataFrame([(1, "a b c d e f g h i j", None), (2, "a b c d e f g h i J k", None), (3, "other", None)], SCHEMA))
+    # What is left: the components and the groups that the result reads.
+    assert len(set(folder.glob("step-*")) - before) == 2
+    assert sorted(map(tuple, found.collect())) == [(1, 6, 1), (2, 7, 1), (3, 1, 3)]
