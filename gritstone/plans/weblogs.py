weblog_sessions: shuffle requests less often, with fewer columns

Symptom: The job shuffled over eight times what it reads: 422 MB written for 0.05 GB of web log.
Evidence: Requests were dealt once to merge repeated ones and again to join their visit; then each page carried both times twice, both stamps and its URL three times through two more shuffles (129 and 100 MB).
Fix: Requests are joined to their visit as read and counted per page with a count and two times only; first and last page are picked from those, and the date texts are written from the times at the end.
Effect: at 1 GB of input CPU 558 -> 480 s, shuffle 4.35 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2534 -> 1956 s, shuffle 26.31 -> 14.53 GB, spill 0.04 -> 0.05 GB, read 1.87 -> 1.87 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 599 -> 410 s, shuffle 4.04 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -11,7 +11,7 @@ small, and otherwise shuffles with adaptive skew-join splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gritstone.functions.parsing import strict_iso_date
@@ -108,8 +108,9 @@ def approx_distinct_ips_by_country(spark: SparkSession, data_dir: str, rsd: floa
 def sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Visits of each client: requests with at most ``gap_seconds`` between one and the next.
 
-    Requests without a client or a real date and time are left out. A client's requests are first reduced to the
-    distinct seconds at which they came, so that one with very many requests is still a short list to put in order.
+    Requests without a client or a real date and time are left out. Only the distinct seconds at which a client came
+    are put in order, so that one with very many requests is still a short list. Requests then take their visit from
+    that list and are counted per page first, so that neither a busy client nor a long visit is gathered in one place.
     """
     clock = F.col("request_time")
     seconds = F.unix_date(strict_iso_date(F.col("request_date"))).cast("long") * 86400 + (
@@ -117,9 +118,7 @@ def sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
     requests = (
         log.where(F.trim("ip") != "").where(clock.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"))
-        .select("ip", "url", seconds.alias("t"), F.concat_ws(" ", "request_date", "request_time").alias("stamp"))
-        .where("t is not null")
-        .groupBy("ip", "t", "stamp", "url").agg(F.count(F.lit(1)).alias("n"))
+        .select("ip", "url", seconds.alias("t")).where("t is not null")
     )
     client = Window.partitionBy("ip").orderBy("t")
     quiet = F.col("t") - F.lag("t").over(client)
@@ -128,16 +127,23 @@ def sessions(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         .withColumn("opens", F.when(quiet.isNull() | (quiet > gap_seconds), F.col("t")))
         .select("ip", "t", F.last("opens", ignorenulls=True).over(client).alias("session"))
     )
-    place = F.struct("t", "url")
-    return (
-        requests.join(times, ["ip", "t"]).groupBy("ip", "session")
-        .agg(
-            F.min("stamp").alias("session_start"), F.max("stamp").alias("session_end"), (F.max("t") - F.min("t")).alias("seconds"),
-            F.sum("n").alias("requests"), F.count_distinct("url").alias("urls"),
-            F.min(place)["url"].alias("entry_url"), F.max(place)["url"].alias("exit_url"),
-        )
-        .drop("session")
+    pages = requests.join(times, ["ip", "t"]).groupBy("ip", "session", "url").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last")
     )
+    visits = pages.groupBy("ip", "session").agg(
+        F.sum("n").alias("requests"), F.count("url").alias("urls"),
+        F.min(F.struct("first", "url")).alias("entry"), F.max(F.struct("last", "url")).alias("exit"),
+    )
+    return visits.select(
+        "ip", _stamp(F.col("session")).alias("session_start"), _stamp(F.col("exit.last")).alias("session_end"),
+        (F.col("exit.last") - F.col("session")).alias("seconds"), "requests", "urls",
+        F.col("entry.url").alias("entry_url"), F.col("exit.url").alias("exit_url"),
+    )
+
+
+def _stamp(seconds: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of seconds since 1970, in no time zone."""
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
 
 
 def weblog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
