@@ -84,14 +84,13 @@ def key_rejects(classified: DataFrame) -> DataFrame:
 def keep_one_per_key(classified: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
     """One line per row key: the smallest (file, offset), with ``copies``.
 
-    A line is valid exactly when it has a row key, so the filter tests only
-    the key (the cheaper condition to push below the key projection).
+    A line is valid exactly when it has a row key. Lines without one form a group with no keys to count, which is
+    dropped afterwards: a filter on the lines would be pushed below the key projection and build every key twice.
     """
-    valid = classified.filter(F.col("row_id").isNotNull())
     payload = F.struct("file", "offset", "line", *fields)
-    best = valid.groupBy("row_id").agg(
-        F.min_by(payload, F.struct("file", "offset")).alias("w"), F.count(F.lit(1)).alias("copies")
-    )
+    best = classified.groupBy("row_id").agg(
+        F.min_by(payload, F.struct("file", "offset")).alias("w"), F.count("row_id").alias("copies")
+    ).filter(F.col("copies") > 0)
     return best.select("row_id", *[F.col("w")[c].alias(c) for c in ["file", "offset", "line", *fields]], "copies")
 
 
@@ -139,14 +138,16 @@ def assign_buckets(df: DataFrame, splits: Sequence[str], key: str = "row_id") ->
 
 
 def bucket_summary(kept: DataFrame, splits: Sequence[str]) -> DataFrame:
-    """Rows and key range of every bucket, empty buckets included."""
-    spark = kept.sparkSession
-    stats = assign_buckets(kept.select("row_id"), splits).groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("min_row_id"), F.max("row_id").alias("max_row_id")
+    """Rows and key range of every bucket, empty buckets included.
+
+    Each bucket gets one line that counts for nothing, so that no join is needed to find the empty ones.
+    """
+    every = kept.sparkSession.range(0, len(splits) + 1).select(
+        F.lit(None).cast("string").alias("row_id"), F.col("id").cast("int").alias("bucket"), F.lit(0).alias("n")
     )
-    all_buckets = spark.range(0, len(splits) + 1).select(F.col("id").cast("int").alias("bucket"))
-    return all_buckets.join(stats, "bucket", "left").select(
-        "bucket", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "min_row_id", "max_row_id"
+    keys = assign_buckets(kept.select("row_id"), splits).withColumn("n", F.lit(1))
+    return keys.unionByName(every).groupBy("bucket").agg(
+        F.sum("n").alias("rows"), F.min("row_id").alias("min_row_id"), F.max("row_id").alias("max_row_id")
     )
 
 

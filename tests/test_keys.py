@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gritstone.functions.keys import key_parts, reverse_time, with_key_columns
 from gritstone.functions.parsing import dmy_to_date
+from gritstone.operators import ingest
 from gritstone.operators.ingest import bucket_of
 
 
@@ -98,3 +99,29 @@ def test_bucket_among_very_many_splits(spark):
     for points in (splits, splits[:1], splits[:6], ['a"\\', "é", "\U0001f600"], []):
         got = [r.n for r in rows.select(bucket_of(F.col("key"), points).alias("n")).collect()]
         assert got == [sum(p.encode() < key.encode() for p in points) if key is not None else 0 for key in keys]
+
+
+def kept_keys(spark, rows):
+    lines = spark.createDataFrame(rows, "file string, offset long, line string")
+    return ingest.keep_one_per_key(ingest.classify_lines(lines))
+
+
+def test_lines_without_a_key_count_in_no_bucket(spark):
+    def line(lat, dtg="2005-11-27", loc="Here"):
+        return "\t".join([loc, dtg, "type", "atr", lat, "14.5", "src", "1"])
+
+    key = "11002415_9223370903805175807"
+    kept = kept_keys(spark, [
+        ("f", 5, line("12.1", loc="later")), ("f", 1, line("12.1")), ("g", 0, line("12.1")), ("f", 2, line("95")), ("f", 3, line("12.1", "2005-02-30")),
+        ("f", 4, "too\tshort"), ("f", 6, ""), ("f", 7, None), ("f", 8, line("12.1", "1969-12-31")),
+    ])
+    assert [(r.row_id, r.file, r.offset, r.loc, r.copies) for r in kept.collect()] == [(key, "f", 1, "Here", 3)]
+    assert sorted(map(tuple, ingest.bucket_summary(kept, ["0", "2"]).collect())) == [(0, 0, None, None), (1, 1, key, key), (2, 0, None, None)]
+    assert ingest.bucket_summary(kept, []).collect() == [(0, 1, key, key)]
+    nothing = kept_keys(spark, [("f", 0, "too\tshort")])
+    assert sorted(map(tuple, ingest.bucket_summary(nothing, ["0"]).collect())) == [(0, 0, None, None), (1, 0, None, None)]
+
+
+def test_bucket_counts_build_each_key_once(spark):
+    plan = ingest.bucket_summary(kept_keys(spark, [("f", 0, "a line")]), ["0", "2"])._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("zip_with" in step for step in plan.splitlines()) == 1
