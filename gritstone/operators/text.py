ngram_frequencies: deal out lines before splitting them into grams

Symptom: Tasks that read the text ran out of memory for their counts: on 91 MB of Parquet, with a 1 GB heap for 2 tasks, they spilled 3003 MB of memory as 362 MB on disk.
Evidence: Each of them kept a count per gram and line for all it read, though grams hardly ever repeat within a line, and then shuffled every gram with its line's id.
Fix: Whole lines are shuffled by id to more and smaller tasks; each counts the grams of its own lines and sends on one row per gram.
Effect: at 1 GB of input CPU 376 -> 391 s, shuffle 1.52 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 20 -> 3 s, peak JVM execution memory of a task 772 -> 106 MB; at 6 GB of input CPU 2400 -> 1404 s, shuffle 9.52 -> 4.97 GB, spill 4.99 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 96 -> 5 s, peak JVM execution memory of a task 1805 -> 235 MB; with hot keys, at 1 GB of input CPU 392 -> 390 s, shuffle 1.52 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 772 -> 106 MB.

@@ -36,11 +36,12 @@ def line_ngrams(lines: DataFrame, n: int = 2, line_col: str = "line", ids: Seque
 def ngram_frequencies(lines: DataFrame, n: int = 2, line_col: str = "line", ids: Sequence[str] = LINE_ID) -> DataFrame:
     """Per distinct gram: occurrences over all lines and the number of lines holding it.
 
-    Grams are first counted per (gram, line) with a map-side partial
-    aggregate, so a gram repeated within or across lines is shuffled once per
-    task, then summed per gram.
+    Lines are dealt out whole, before they are split: grams with their line's id are several times longer, and hardly
+    any repeat within a line. So each task counts the grams of its own lines, and sends one row per gram to be summed.
+    As it holds a count per gram and line, the lines go to four times as many tasks as other shuffles have.
     """
-    grams = line_ngrams(lines, n, line_col, ids)
+    tasks = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grams = line_ngrams(lines.repartition(tasks, *ids), n, line_col, ids)
     per_line = grams.groupBy("gram", *ids).agg(F.count(F.lit(1)).alias("k"))
     return per_line.groupBy("gram").agg(
         F.sum("k").cast("long").alias("n_occurrences"), F.count(F.lit(1)).cast("long").alias("n_lines")

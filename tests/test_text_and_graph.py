@@ -29,6 +29,22 @@ def test_ngrams(spark):
     assert uni == ["", "a", "a", "a", "b", "b", "c"]
 
 
+def test_ngram_frequencies_count_lines_by_their_id(spark):
+    lines = spark.createDataFrame([
+        ("f", 0, "a b a b"), ("f", 0, "a b a b"), ("f", 0, "a b c"), ("g", 0, "a b"), (None, 1, "a b"), (None, 1, "a b"), ("f", None, "b c"),
+        ("f", 2, None), ("f", 3, "  "), ("f", 4, "a"),
+    ], "file string, offset long, line string")
+    assert sorted(map(tuple, text.ngram_frequencies(lines).collect())) == [("a b", 8, 3), ("b a", 2, 1), ("b c", 2, 2)]
+    assert text.ngram_frequencies(lines.limit(0)).collect() == []
+
+
+def test_ngrams_are_counted_where_lines_are_split(spark):
+    plan = text.ngram_frequencies(_lines(spark, ["a b c"]))._jdf.queryExecution().executedPlan().toString()
+    after_split, _, before = plan.partition("Generate posexplode")
+    # Only the sums per gram are shuffled, and lines before they are split.
+    assert (after_split.count("Exchange"), before.count("Exchange")) == (1, 1)
+
+
 def test_keyword_occurrences(spark):
     lines = _lines(spark, ["oil Oil oil, oil", "gas"])
     kw = spark.createDataFrame([("oil",), ("oil",), ("coal",)], "token string")
